@@ -3,20 +3,23 @@
 One entity may hold a large share of all rows (a hot device, a busy user), so
 nothing here partitions a window by the entity alone:
 
-* :func:`positions` gives every row its dense rank inside its group.  Rows
-  are range-partitioned on (group, order) -- the sampled range bounds split a
-  hot group over many tasks -- and ranked with ``monotonically_increasing_id``
-  inside each sorted partition.  A small table of per-(group, partition)
-  counts turns local ranks into group ranks.
+* :func:`positions` gives every row its dense rank inside its group.  The
+  sort key (group, order) is cut into ranges by boundaries taken from a fixed
+  size sample, and each row gets its range number from a pure expression (a
+  binary search over the boundaries).  Ranks are computed inside each
+  (group, range) window, which the boundaries keep small even for a hot
+  group, and a table of per-(group, range) counts turns them into group ranks.
+  Because the range number is a deterministic function of the row, recomputed
+  tasks and separate plan branches always agree.
 * Scans along a sequence (next / previous matching position, running counts)
   run in blocks of ``block`` consecutive positions, which bounds every window
   partition, plus a carry table with one row per (group, block), which is
   ``block`` times smaller than the data.
 
-Joins against the small per-partition and per-block tables are planned by
+Joins against the small per-range and per-block tables are planned by
 adaptive execution, which broadcasts them only when their measured size is
 under the broadcast threshold and otherwise uses a shuffle join on
-(group, partition) or (group, block), keys that are balanced by construction.
+(group, range) or (group, block), keys that are balanced by construction.
 """
 
 from __future__ import annotations
@@ -25,32 +28,73 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 1 << 14
+SAMPLE_PER_RANGE = 32
 
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def positions(df: DataFrame, group_cols: list[str], order_cols: list, pos_col: str = "pos",
-              start: int = 0, partitions: int | None = None) -> DataFrame:
+def range_boundaries(df: DataFrame, keys: list[str], ranges: int, seed: int = 17) -> list[tuple]:
+    """Up to ``ranges - 1`` ascending boundaries of the key tuple, from a fixed-size sample.
+
+    The sample is a distributed top-k on a seeded random number over the key
+    columns only, so its size does not grow with the data.
+    """
+    if ranges <= 1:
+        return []
+    k = ranges * SAMPLE_PER_RANGE
+    sample = (df.select(*keys).withColumn("_r", F.rand(seed)).orderBy("_r").limit(k)
+              .orderBy(*keys).drop("_r").collect())
+    if not sample:
+        return []
+    step = len(sample) / ranges
+    picked = []
+    for i in range(1, ranges):
+        row = tuple(sample[min(int(i * step), len(sample) - 1)])
+        if any(v is None for v in row):
+            continue
+        if not picked or row > picked[-1]:
+            picked.append(row)
+    return picked
+
+
+def range_number(df: DataFrame, keys: list[str], boundaries: list[tuple]) -> Column:
+    """Range index of each row: how many boundaries are <= its key tuple (binary search)."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    row = F.struct(*[F.col(k).alias(k) for k in keys])
+    bounds = [F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(keys, b)]) for b in boundaries]
+
+    def search(lo: int, hi: int) -> Column:
+        # boundaries[lo:hi] undecided; rows below boundaries[lo] were sent left already
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(row < bounds[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
+
+    return search(0, len(bounds)).cast("int")
+
+
+def positions(df: DataFrame, group_cols: list[str], order_cols: list[str], pos_col: str = "pos",
+              start: int = 0, ranges: int | None = None) -> DataFrame:
     """Add ``pos_col``: the dense rank (from ``start``) of each row inside its group.
 
-    ``order_cols`` must give a total order inside a group (ties get an
-    arbitrary but consistent order).  Group columns must not be null.
+    ``order_cols`` should give a total order inside a group (rows tied on all
+    of them are ranked in an arbitrary order).  Group columns must not be null.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = _cols(group_cols) + _cols(order_cols)
-    tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_gid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftrightunsigned("_gid", 33)))
-    seg = tagged.groupBy(*group_cols, "_part").agg(
-        F.min("_gid").alias("_g0"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    seg = seg.select(*group_cols, "_part", "_g0", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    out = tagged.join(seg, on=[*group_cols, "_part"])
-    return (out.withColumn(pos_col, (F.col("_base") + F.col("_gid") - F.col("_g0") + F.lit(start)).cast("bigint"))
-            .drop("_gid", "_part", "_g0", "_base"))
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(group_cols) + list(order_cols)
+    bounds = range_boundaries(df, keys, n)
+    ranged = df.withColumn("_rng", range_number(df, keys, bounds))
+    local = Window.partitionBy(*group_cols, "_rng").orderBy(*keys)
+    ranged = ranged.withColumn("_local", F.row_number().over(local) - 1)
+    seg = ranged.groupBy(*group_cols, "_rng").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*group_cols).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    seg = seg.select(*group_cols, "_rng", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_base"))
+    out = ranged.join(seg, on=[*group_cols, "_rng"])
+    return (out.withColumn(pos_col, (F.col("_base") + F.col("_local") + F.lit(start)).cast("bigint"))
+            .drop("_rng", "_local", "_base"))
 
 
 def _blocked(df: DataFrame, pos_col: str, block: int) -> DataFrame:
