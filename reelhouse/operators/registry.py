@@ -109,3 +109,46 @@ def bucket_stats(entity_records: DataFrame) -> DataFrame:
         F.min_by("entity_id", F.struct((-F.col("n")).alias("neg_n"), F.col("entity_id"))).alias("top_entity"))
     share = F.col("rows") / F.sum("rows").over(Window.partitionBy("entity_type"))
     return per_bucket.select("entity_type", "bucket", "rows", "entities", share.alias("share"), "top_entity")
+
+
+def duplicate_delivery_report(topic_records: DataFrame) -> DataFrame:
+    """Per (topic, partition): re-delivered offsets, extra copies and payload repeats under new offsets."""
+    per_offset = topic_records.groupBy("topic", "kafka_partition", "kafka_offset").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first(F.coalesce(F.sha2("kafka_value", 256), F.lit("null"))).alias("digest"),
+        F.first(F.coalesce(F.length("kafka_value"), F.lit(-1))).alias("size"))
+    return per_offset.groupBy("topic", "kafka_partition").agg(
+        F.sum("copies").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("offsets"),
+        F.count_if(F.col("copies") > 1).cast("bigint").alias("redelivered_offsets"),
+        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("extra_copies"),
+        (F.count(F.lit(1)) - F.count_distinct("digest", "size")).cast("bigint").alias("payload_repeats"))
+
+
+def clock_skew_report(topic_records: DataFrame, late_after_ms: int = 3_600_000) -> DataFrame:
+    """Per topic and UTC recording day: messages, late ones, ones from the future, max lag."""
+    from reelhouse.operators.dedup import keep_one_copy
+
+    first = keep_one_copy(topic_records.select("topic", "kafka_partition", "kafka_offset", "kafka_timestamp",
+                                               "recorded_at"),
+                          ["topic", "kafka_partition", "kafka_offset"], newest=False)
+    lag_us = F.unix_micros("recorded_at") - F.unix_micros("kafka_timestamp")
+    lag_ms = F.when(lag_us >= 0, F.floor(lag_us / 1000)).otherwise(-F.floor(-lag_us / 1000)).cast("bigint")
+    return first.groupBy("topic", F.to_date("recorded_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(lag_us > late_after_ms * 1000).cast("bigint").alias("late"),
+        F.count_if(F.col("kafka_timestamp") > F.col("recorded_at")).cast("bigint").alias("ahead"),
+        F.max(lag_ms).alias("max_lag_ms"))
+
+
+def entity_activity_daily(entity_records: DataFrame) -> DataFrame:
+    """Per entity type and UTC day: deduplicated messages, active entities and the busiest entity."""
+    kept = latest_entity(entity_records.select(*ENTITY, "topic", "kafka_partition", "kafka_offset",
+                                               "kafka_timestamp", "recorded_at"))
+    per_entity = kept.groupBy("entity_type", F.to_date("kafka_timestamp").alias("day"), "entity_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_entity.groupBy("entity_type", "day").agg(
+        F.sum("n").cast("bigint").alias("messages"),
+        F.count(F.lit(1)).alias("entities"),
+        F.min_by("entity_id", F.struct((-F.col("n")).alias("neg_n"), F.col("entity_id"))).alias("busiest"),
+        F.max("n").alias("busiest_messages"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from reelhouse import session
 from reelhouse.operators import registry as reg
@@ -34,3 +35,173 @@ SELECT s.entity_type, s.entity_id, messages, first_message, last_message, per_to
        r.first_seen AS registry_first_seen, r.last_seen AS registry_last_seen
 FROM stats s LEFT JOIN reg r USING (entity_type, entity_id)
 """
+
+
+def _raw(spark: SparkSession, root: str) -> DataFrame:
+    session.configure(spark)
+    return read_table(spark, root, "topic_records")
+
+
+def _entity(spark: SparkSession, root: str) -> DataFrame:
+    session.configure(spark)
+    return read_table(spark, root, "entity_records")
+
+
+def topic_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic: stored rows, distinct messages, payload bytes, partitions and time range."""
+    return reg.topic_stats(_raw(spark, root))
+
+
+TOPIC_STATS_SQL = """
+SELECT topic, count(*)::BIGINT AS rows, count(DISTINCT (kafka_partition, kafka_offset))::BIGINT AS messages,
+       sum(coalesce(octet_length(kafka_value), 0))::BIGINT AS payload_bytes,
+       count(DISTINCT kafka_partition)::BIGINT AS partitions,
+       min(kafka_timestamp) AS first_ts, max(kafka_timestamp) AS last_ts
+FROM topic_records GROUP BY topic
+"""
+
+
+def bucket_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Storage skew of the entity table: rows, entities, share and top entity per bucket."""
+    return reg.bucket_stats(_entity(spark, root))
+
+
+BUCKET_STATS_SQL = """
+WITH e AS (SELECT entity_type, bucket, entity_id, count(*) AS n FROM entity_records GROUP BY ALL),
+b AS (
+  SELECT entity_type, bucket, sum(n)::BIGINT AS rows, count(*)::BIGINT AS entities,
+         arg_min(entity_id, (-n, entity_id)) AS top_entity
+  FROM e GROUP BY ALL
+)
+SELECT entity_type, bucket, rows, entities, rows / sum(rows) OVER (PARTITION BY entity_type) AS share, top_entity
+FROM b
+"""
+
+
+def list_entities(spark: SparkSession, root: str) -> DataFrame:
+    """First registry page of users by latest activity, ties by id, with has-more."""
+    session.configure(spark)
+    users = read_table(spark, root, "known_entities").where(F.col("entity_type") == "user")
+    order = [F.col("last_seen").desc(), F.col("entity_id").asc()]
+    top = users.orderBy(*order).limit(101)
+    numbered = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    more = F.max("rank").over(Window.partitionBy(F.lit(1))) > 100
+    return numbered.withColumn("has_more", more).where(F.col("rank") <= 100).select(
+        "rank", "entity_id", "last_seen", "message_count", "has_more")
+
+
+LIST_ENTITIES_SQL = """
+WITH u AS (SELECT * FROM known_entities WHERE entity_type = 'user'),
+r AS (SELECT row_number() OVER (ORDER BY last_seen DESC, entity_id) AS rank, * FROM u)
+SELECT rank::INTEGER AS rank, entity_id, last_seen, message_count, (SELECT count(*) FROM u) > 100 AS has_more
+FROM r WHERE rank <= 100
+"""
+
+
+def search_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Registered customers whose id contains a text, ignoring case, wildcards taken literally."""
+    session.configure(spark)
+    needle = "c00000000"
+    reg_df = read_table(spark, root, "known_entities").where(F.col("entity_type") == "customer")
+    hits = reg_df.where(F.lower("entity_id").contains(needle.lower()))
+    return hits.select("entity_id", "first_seen", "last_seen").orderBy("entity_id")
+
+
+SEARCH_ENTITIES_SQL = """
+SELECT entity_id, first_seen, last_seen FROM known_entities
+WHERE entity_type = 'customer' AND contains(lower(entity_id), 'c00000000') ORDER BY entity_id
+"""
+
+
+def rebuild_registry(spark: SparkSession, root: str) -> DataFrame:
+    """The registry recomputed from the entity table, stored first/last seen only widening."""
+    session.configure(spark)
+    return reg.rebuild_registry(_entity(spark, root), read_table(spark, root, "known_entities"))
+
+
+REBUILD_REGISTRY_SQL = """
+WITH kept AS (
+  SELECT * FROM entity_records
+  QUALIFY row_number() OVER (PARTITION BY entity_type, entity_id, topic, kafka_partition, kafka_offset
+                             ORDER BY recorded_at DESC) = 1
+), agg AS (
+  SELECT entity_type, entity_id, min(recorded_at) AS lo, max(recorded_at) AS hi, count(*)::BIGINT AS message_count,
+         list_sort(list(DISTINCT topic)) AS source_topics,
+         arg_max(message_type, (kafka_timestamp, recorded_at, topic, kafka_partition, kafka_offset)) AS last_message_type
+  FROM kept GROUP BY ALL
+), reg AS (SELECT DISTINCT ON (entity_type, entity_id) * FROM known_entities)
+SELECT a.entity_type, a.entity_id, least(a.lo, r.first_seen) AS first_seen, greatest(a.hi, r.last_seen) AS last_seen,
+       a.message_count, a.source_topics, a.last_message_type
+FROM agg a LEFT JOIN reg r USING (entity_type, entity_id)
+UNION ALL
+SELECT * FROM known_entities k
+WHERE NOT EXISTS (SELECT 1 FROM agg a WHERE a.entity_type = k.entity_type AND a.entity_id = k.entity_id)
+"""
+
+
+def known_entities_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The registry after merging the entity routes of the inbound batch."""
+    from reelhouse.operators import routing as R
+    from reelhouse.plans.routing import load_config
+
+    session.configure(spark)
+    cfg = load_config(spark, root)
+    inbound = read_table(spark, root, "inbound_messages").withColumn("message_type", F.lit(None).cast("string"))
+    routes = R.route(inbound, cfg)
+    return reg.upsert_registry(read_table(spark, root, "known_entities"), routes)
+
+
+def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition: re-delivered offsets, extra copies and payload repeats."""
+    return reg.duplicate_delivery_report(_raw(spark, root))
+
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+WITH o AS (
+  SELECT topic, kafka_partition, kafka_offset, count(*) AS copies, any_value(kafka_value) AS v
+  FROM topic_records GROUP BY ALL
+)
+SELECT topic, kafka_partition, sum(copies)::BIGINT AS rows, count(*)::BIGINT AS offsets,
+       count(*) FILTER (WHERE copies > 1)::BIGINT AS redelivered_offsets,
+       (sum(copies) - count(*))::BIGINT AS extra_copies,
+       (count(*) - count(DISTINCT coalesce(hex(v), 'null')))::BIGINT AS payload_repeats
+FROM o GROUP BY ALL
+"""
+
+
+def clock_skew_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and recording day: late and future-stamped messages and the largest lag."""
+    return reg.clock_skew_report(_raw(spark, root))
+
+
+CLOCK_SKEW_REPORT_SQL = """
+WITH f AS (
+  SELECT * FROM topic_records
+  QUALIFY row_number() OVER (PARTITION BY topic, kafka_partition, kafka_offset ORDER BY recorded_at) = 1
+), l AS (SELECT *, epoch_us(recorded_at) - epoch_us(kafka_timestamp) AS lag_us FROM f)
+SELECT topic, CAST(recorded_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS messages,
+       count(*) FILTER (WHERE lag_us > 3600000000)::BIGINT AS late,
+       count(*) FILTER (WHERE kafka_timestamp > recorded_at)::BIGINT AS ahead,
+       max(CASE WHEN lag_us >= 0 THEN lag_us // 1000 ELSE -((-lag_us) // 1000) END)::BIGINT AS max_lag_ms
+FROM l GROUP BY ALL
+"""
+
+
+def entity_activity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity type and day: deduplicated messages, active entities and the busiest entity."""
+    return reg.entity_activity_daily(_entity(spark, root))
+
+
+ENTITY_ACTIVITY_DAILY_SQL = """
+WITH kept AS (
+  SELECT * FROM entity_records
+  QUALIFY row_number() OVER (PARTITION BY entity_type, entity_id, topic, kafka_partition, kafka_offset
+                             ORDER BY recorded_at DESC) = 1
+), e AS (
+  SELECT entity_type, CAST(kafka_timestamp AT TIME ZONE 'UTC' AS DATE) AS day, entity_id, count(*) AS n
+  FROM kept GROUP BY ALL
+)
+SELECT entity_type, day, sum(n)::BIGINT AS messages, count(*)::BIGINT AS entities,
+       arg_min(entity_id, (-n, entity_id)) AS busiest, max(n)::BIGINT AS busiest_messages
+FROM e GROUP BY ALL
+"""
