@@ -28,8 +28,8 @@ class Leaf:
     op: str
     value: Any = None
 
-    def column(self) -> Column:
-        f = field(self.path)
+    def column(self, resolve=field) -> Column:
+        f = resolve(self.path)
         op = self.op.upper()
         if op == "IS_NULL":
             return f.isNull()
@@ -80,10 +80,10 @@ def _compare(f: Column, value: Any, op: str) -> Column:
 class And:
     parts: tuple = dc_field(default_factory=tuple)
 
-    def column(self) -> Column:
+    def column(self, resolve=field) -> Column:
         out = F.lit(True)
         for p in self.parts:
-            out = out & p.column()
+            out = out & p.column(resolve)
         return out
 
 
@@ -91,10 +91,10 @@ class And:
 class Or:
     parts: tuple = dc_field(default_factory=tuple)
 
-    def column(self) -> Column:
+    def column(self, resolve=field) -> Column:
         out = F.lit(False)
         for p in self.parts:
-            out = out | p.column()
+            out = out | p.column(resolve)
         return out
 
 
@@ -102,8 +102,8 @@ class Or:
 class Not:
     part: Any
 
-    def column(self) -> Column:
-        return ~self.part.column()
+    def column(self, resolve=field) -> Column:
+        return ~self.part.column(resolve)
 
 
 def leaf(path: str, op: str, value: Any = None) -> Leaf:

@@ -160,3 +160,16 @@ def group_sizes(df: DataFrame, group_cols: list[str], out_col: str = "seq_len")
     """Add the number of rows of each group (partial aggregation before the shuffle)."""
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(out_col))
     return df.join(sizes, on=group_cols)
+
+
+def running_sum(df: DataFrame, group_cols: list[str], pos_col: str, value: Column, out_col: str,
+                block: int = BLOCK) -> DataFrame:
+    """Add ``out_col``: the sum of ``value`` over the rows up to and including this one."""
+    d = _blocked(df, pos_col, block).withColumn("_val", F.coalesce(value, F.lit(0)))
+    inside = Window.partitionBy(*group_cols, "_blk").orderBy(pos_col).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_in", F.sum("_val").over(inside))
+    carry = d.groupBy(*group_cols, "_blk").agg(F.sum("_val").alias("_tot"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = carry.select(*group_cols, "_blk", F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_base"))
+    d = d.join(carry, on=[*group_cols, "_blk"], how="left")
+    return d.withColumn(out_col, (F.col("_base") + F.col("_in")).cast("bigint")).drop("_blk", "_val", "_in", "_base")
