@@ -1,0 +1,142 @@
+"""Copy-on-write tables made of immutable segments and a create-only manifest log.
+
+A table folder holds segment folders (each a Parquet directory, optionally
+hive-partitioned) and ``_manifest/v<N>.json`` files.  Version N lists the
+live segments, each with the partitions masked out of it, and the stream
+epochs already committed.  A commit writes version N+1 with a create-only
+file, so a job that fails before its commit leaves the table unchanged, and
+readers always see a complete version.  Nothing is deleted: superseded
+segments stay until a separate clean-up removes them.
+
+* ``append`` adds a segment (once per stream epoch, so replayed micro-batches
+  are not written twice);
+* ``rewrite_partitions`` replaces some partitions by a new segment and masks
+  them in the older ones, leaving every other partition untouched;
+* ``replace`` makes a single new segment the whole table.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import uuid
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from reelhouse.sources import fs
+
+
+def _plain(v):
+    if isinstance(v, (dt.date, dt.datetime)):
+        return v.isoformat()
+    return v
+
+
+class SegmentTable:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[str] | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition_cols = list(partition_cols or [])
+
+    # -- manifest -----------------------------------------------------
+    def _manifest_dir(self) -> str:
+        return f"{self.path}/_manifest"
+
+    def version(self) -> int:
+        names = [n for n in fs.list_names(self.spark, self._manifest_dir()) if n.startswith("v") and n.endswith(".json")]
+        return max((int(n[1:-5]) for n in names), default=0)
+
+    def manifest(self) -> dict:
+        v = self.version()
+        if v == 0:
+            return {"segments": [], "epochs": []}
+        return json.loads(fs.read_text(self.spark, f"{self._manifest_dir()}/v{v:010d}.json"))
+
+    def _commit(self, manifest: dict, expected_version: int) -> int:
+        nxt = expected_version + 1
+        if not fs.create_text(self.spark, f"{self._manifest_dir()}/v{nxt:010d}.json", json.dumps(manifest)):
+            raise RuntimeError(f"concurrent commit on {self.path} (version {nxt} exists)")
+        return nxt
+
+    # -- reading ------------------------------------------------------
+    def _mask(self, dropped: list) -> Column | None:
+        if not dropped or not self.partition_cols:
+            return None
+        types = {f.name: f.dataType for f in self.schema.fields}
+        terms = []
+        for values in dropped:
+            term = reduce(lambda a, b: a & b, [F.col(c) == F.lit(v).cast(types[c])
+                                                for c, v in zip(self.partition_cols, values)])
+            terms.append(term)
+        return reduce(lambda a, b: a | b, terms)
+
+    def read(self) -> DataFrame:
+        """The current rows (segments unioned, masked partitions filtered at planning time)."""
+        frames = []
+        for seg in self.manifest()["segments"]:
+            df = self.spark.read.schema(self.schema).parquet(seg["path"])
+            mask = self._mask(seg.get("drop", []))
+            if mask is not None:
+                df = df.where(~mask)
+            frames.append(df.select(*[f.name for f in self.schema.fields]))
+        if not frames:
+            return self.spark.createDataFrame([], self.schema)
+        return reduce(lambda a, b: a.unionByName(b), frames)
+
+    def paths(self) -> list[str]:
+        return [s["path"] for s in self.manifest()["segments"]]
+
+    def size_bytes(self) -> int:
+        return sum(fs.size_bytes(self.spark, p) for p in self.paths())
+
+    # -- writing ------------------------------------------------------
+    def _write_segment(self, df: DataFrame, sort_cols: list[str] | None = None) -> str:
+        seg = f"{self.path}/seg-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:10]}"
+        out = df.select(*[f.name for f in self.schema.fields])
+        if sort_cols:
+            out = out.sortWithinPartitions(*self.partition_cols, *sort_cols)
+        writer = out.write.mode("errorifexists")
+        if self.partition_cols:
+            writer = writer.partitionBy(*self.partition_cols)
+        writer.parquet(seg)
+        return seg
+
+    def append(self, df: DataFrame, epoch: int | None = None, sort_cols: list[str] | None = None) -> bool:
+        """Add ``df`` as a new segment; returns False when ``epoch`` was already committed."""
+        version = self.version()
+        manifest = self.manifest()
+        if epoch is not None and epoch in manifest.get("epochs", []):
+            return False
+        seg = self._write_segment(df, sort_cols)
+        manifest["segments"].append({"path": seg, "drop": []})
+        if epoch is not None:
+            manifest.setdefault("epochs", []).append(epoch)
+        self._commit(manifest, version)
+        return True
+
+    def rewrite_partitions(self, rows: DataFrame, partitions: list[tuple], dropped: list[tuple] | None = None) -> None:
+        """Replace ``partitions`` by ``rows`` (which hold only those partitions) and drop ``dropped``."""
+        version = self.version()
+        manifest = self.manifest()
+        masked = [list(map(_plain, p)) for p in list(partitions) + list(dropped or [])]
+        for seg in manifest["segments"]:
+            seg["drop"] = seg.get("drop", []) + masked
+        if partitions:
+            manifest["segments"].append({"path": self._write_segment(rows), "drop": []})
+        self._commit(manifest, version)
+
+    def replace(self, df: DataFrame, sort_cols: list[str] | None = None) -> None:
+        """Make ``df`` the whole table, once its files are complete."""
+        version = self.version()
+        manifest = self.manifest()
+        seg = self._write_segment(df, sort_cols)
+        self._commit({"segments": [{"path": seg, "drop": []}], "epochs": manifest.get("epochs", [])}, version)
+
+    def partitions_where(self, condition: Column) -> list[tuple]:
+        """Distinct partition values of rows matching ``condition`` (partition metadata, bounded)."""
+        rows = self.read().where(condition).select(*self.partition_cols).distinct().collect()
+        return [tuple(r) for r in rows]
