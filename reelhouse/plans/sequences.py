@@ -307,3 +307,35 @@ def gap_fragments(spark: SparkSession, root: str) -> DataFrame:
     seqs = entity_sequences(spark, root, "device")
     out = PT.anchored_fragments(seqs, "alert", "reboot", 6 * 3_600_000)
     return out.select("entity_id", "start_pos", "start_ts", "end_ts", "events", "duration_ms")
+
+
+def pattern_null_report(spark: SparkSession, root: str) -> DataFrame:
+    """Expressions over the alert-to-reboot tags that could not be computed, with counts per cause.
+
+    Evaluated on every matched device: the alert rate per gap event (division
+    by zero on an empty gap), the third alert's level (bad index on short
+    runs), the gap-to-reboot duration (bad index on an empty gap), a sum over
+    alert codes (type clash on non-numeric codes), an unknown tag and an
+    unknown function.  One row per (expression, cause) that occurred.
+    """
+    seqs, tags = _device_alert_reboot(spark, root, with_value=True)
+    m = tags.where("matched")
+    e = seqs.events.join(m.select(*ENTITY, "a_from", "a_to"), on=ENTITY)
+    in_a = (F.col("pos") >= F.col("a_from")) & (F.col("pos") < F.col("a_to"))
+    code_kind = P.json_kind("kafka_value", "$.alert.code")
+    numeric = code_kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | code_kind.startswith("DECIMAL")
+    clash = e.where(in_a).groupBy(*ENTITY).agg(F.count_if(~F.coalesce(numeric, F.lit(False))).alias("_bad_codes"))
+    t = m.join(clash, on=ENTITY, how="left")
+    a_len = F.col("a_to") - F.col("a_from")
+    g_len = F.col("g_to") - F.col("g_from")
+    checks = [
+        ("len(A) / len(G)", F.when(g_len == 0, F.lit("division by zero"))),
+        ("A[2].level", F.when(a_len < 3, F.lit("bad index"))),
+        ("duration(G, R)", F.when(g_len == 0, F.lit("bad index"))),
+        ("sum(A.code)", F.when(F.coalesce(F.col("_bad_codes"), F.lit(0)) > 0, F.lit("type clash"))),
+        ("X.level", F.lit("unknown tag")),
+        ("median(A.level)", F.lit("unknown function")),
+    ]
+    rows = F.array(*[F.struct(F.lit(expr).alias("expression"), cause.alias("cause")) for expr, cause in checks])
+    causes = t.select(F.inline(rows)).where(F.col("cause").isNotNull())
+    return causes.groupBy("expression", "cause").agg(F.count(F.lit(1)).alias("sequences"))

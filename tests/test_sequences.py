@@ -282,3 +282,25 @@ def test_build_sequences(spark, data_root, users):
                         assert json.loads(g.dims[k]) == x
             else:
                 assert g.dims == {"value_raw": bytes(v).decode("utf-8", "replace")}
+
+
+def test_pattern_null_report(spark, data_root, devices):
+    got = {(r.expression, r.cause): r.sequences for r in SQ.pattern_null_report(spark, data_root).collect()}
+    matched = [(eid, ev, B.run_then_target([e[0] for e in ev], "alert", "reboot")) for eid, ev in devices.items()]
+    matched = [(eid, ev, t) for eid, ev, t in matched if t]
+    want = {("X.level", "unknown tag"): len(matched), ("median(A.level)", "unknown function"): len(matched)}
+    empty_gap = sum(1 for _, _, t in matched if t["g_to"] == t["g_from"])
+    short = sum(1 for _, _, t in matched if t["a_to"] - t["a_from"] < 3)
+    clash = 0
+    for _, ev, t in matched:
+        for e in ev[t["a_from"]:t["a_to"]]:
+            o = B.value_obj(e[5])
+            code = o.get("alert", {}).get("code") if isinstance(o, dict) and isinstance(o.get("alert"), dict) else None
+            if not (isinstance(code, (int, float)) and not isinstance(code, bool)):
+                clash += 1
+                break
+    for key, n in ((("len(A) / len(G)", "division by zero"), empty_gap), (("A[2].level", "bad index"), short),
+                   (("duration(G, R)", "bad index"), empty_gap), (("sum(A.code)", "type clash"), clash)):
+        if n:
+            want[key] = n
+    assert got == want
