@@ -13,3 +13,17 @@ Everything is expressed with the DataFrame, SQL and Structured Streaming APIs.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_jobs() -> None:
+    """Pickle this package's functions by value so executors need not have it installed."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_jobs()
