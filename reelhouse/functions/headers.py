@@ -54,3 +54,25 @@ def headers_to_map(headers: Column | str) -> Column:
         & ~F.exists(F.slice(h, i + 2, F.size(h)), lambda y: y["key"] == x["key"]),
     )
     return F.map_from_entries(last_of_key)
+
+
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+
+
+def header_text(value: Column | str) -> Column:
+    """Header bytes as UTF-8 text when valid, base64 otherwise, '' for null or empty."""
+    v = _col(value)
+    text = F.when(F.is_valid_utf8(v), v.cast("string")).otherwise(F.regexp_replace(F.base64(v), "[\\r\\n]", ""))
+    return F.when(v.isNull() | (F.length(v) == 0), F.lit("")).otherwise(text)
+
+
+def shift_instant_headers(headers: Column | str, shift_ms: int) -> Column:
+    """Headers whose value is an ISO-8601 instant, moved by ``shift_ms``; others unchanged."""
+    from reelhouse.functions.instants import add_millis, iso_instant
+
+    def shift(h):
+        is_instant = F.coalesce(h["value"].rlike(ISO_INSTANT), F.lit(False))
+        moved = iso_instant(add_millis(F.to_timestamp(h["value"]), shift_ms))
+        return F.struct(h["key"].alias("key"), F.when(is_instant, moved).otherwise(h["value"]).alias("value"))
+
+    return F.transform(_col(headers), shift)

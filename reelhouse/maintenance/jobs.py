@@ -40,12 +40,13 @@ def record_run(archive: Archive, kind: str, rows_affected: int, started: dt.date
     archive.history.append(archive.spark.createDataFrame(row, HISTORY_SCHEMA))
 
 
-def _rewrite_by_condition(table: SegmentTable, delete, partition_filter=None) -> int:
+def _rewrite_by_condition(table: SegmentTable, delete, partition_filter=None, df: DataFrame | None = None) -> int:
     """Delete rows matching ``delete``: drop emptied partitions, rewrite partially hit ones.
 
+    ``df`` may be the table's rows with extra marker columns used by ``delete``.
     Returns the number of deleted rows.
     """
-    df = table.read()
+    df = table.read() if df is None else df
     scope = df if partition_filter is None else df.where(partition_filter)
     per_part = scope.groupBy(*table.partition_cols).agg(
         F.count_if(delete).alias("gone"), F.count(F.lit(1)).alias("total")).where("gone > 0").collect()
@@ -56,7 +57,7 @@ def _rewrite_by_condition(table: SegmentTable, delete, partition_filter=None) ->
     deleted = sum(r["gone"] for r in per_part)
     if partial:
         mask = table._mask([list(p) for p in partial])
-        kept = df.where(mask & ~delete)
+        kept = df.where(mask & ~delete).select(*[f.name for f in table.schema.fields])
     else:
         kept = df.limit(0)
     table.rewrite_partitions(kept, partial, emptied)
@@ -87,9 +88,17 @@ def retention_general(archive: Archive, topic_configs: DataFrame, as_of) -> Data
                                          "topic string, deleted bigint, remaining bigint")
 
 
-def truncate_topic(archive: Archive, topic: str) -> DataFrame:
-    """Delete every raw row of ``topic`` (whole partitions masked, nothing rewritten)."""
+def truncate_topic(archive: Archive, topic: str, before=None) -> DataFrame:
+    """Delete every raw row of ``topic`` (whole partitions masked, nothing rewritten).
+
+    With ``before``, only rows recorded before that instant are deleted.
+    """
     started = _now()
+    if before is not None:
+        cond = (F.col("topic") == topic) & (F.col("recorded_at") < F.lit(_ts(before)).cast("timestamp"))
+        count = _rewrite_by_condition(archive.raw, cond, F.col("topic") == topic)
+        record_run(archive, "truncate", count, started)
+        return archive.spark.createDataFrame([(topic, count)], "topic string, deleted bigint")
     parts = archive.raw.partitions_where(F.col("topic") == topic)
     count = archive.raw.read().where(F.col("topic") == topic).count()
     archive.raw.rewrite_partitions(archive.raw.read().limit(0), [], parts)
@@ -126,15 +135,25 @@ def retention_entity(archive: Archive, entity_type_configs: DataFrame, as_of) ->
              "remaining_registry bigint")
 
 
-def erase_entity(archive: Archive, entity_type: str, entity_id: str) -> DataFrame:
-    """Remove one entity (exact id) from the entity table and the registry; raw rows are kept."""
+def erase_entity(archive: Archive, entity_type: str, entity_id: str, include_raw: bool = False) -> DataFrame:
+    """Remove one entity (exact id) from the entity table and the registry.
+
+    Raw rows are kept unless ``include_raw``: then the raw copies of the
+    entity's messages (same topic, partition and offset) are removed too.
+    """
     started = _now()
     match = (F.col("entity_type") == entity_type) & (F.col("entity_id") == entity_id)
+    raw_rows = 0
+    if include_raw:
+        keys = (archive.entity.read().where(match).select("topic", "kafka_partition", "kafka_offset").distinct()
+                .withColumn("_hit", F.lit(True)))
+        marked = archive.raw.read().join(keys, on=["topic", "kafka_partition", "kafka_offset"], how="left")
+        raw_rows = _rewrite_by_condition(archive.raw, F.coalesce(F.col("_hit"), F.lit(False)), df=marked)
     entity_rows = _rewrite_by_condition(archive.entity, match, F.col("entity_type") == entity_type)
     registry_rows = archive.registry.read().where(match).count()
     if registry_rows:
         archive.registry.replace(archive.registry.read().where(~match))
-    record_run(archive, "erasure", entity_rows + registry_rows, started)
+    record_run(archive, "erasure", entity_rows + registry_rows + raw_rows, started)
     return archive.spark.createDataFrame([(entity_rows, registry_rows, entity_rows + registry_rows)],
                                          "entity_rows bigint, registry_rows bigint, total bigint")
 
@@ -159,6 +178,19 @@ def compact_entity_table(archive: Archive, target_bytes: int = TARGET_FILE_BYTES
     return archive.read("entity_records")
 
 
+def compact_raw_table(archive: Archive, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite the raw table into files of about ``target_bytes`` sorted by replay order."""
+    started = _now()
+    table = archive.raw
+    df = table.read()
+    files = max(1, math.ceil(max(table.size_bytes(), 1) / target_bytes))
+    keys = ["topic", "record_date", "kafka_timestamp", "kafka_partition", "kafka_offset"]
+    rows = df.count()
+    table.replace(df.repartitionByRange(files, *keys).sortWithinPartitions(*keys))
+    record_run(archive, "compaction", rows, started)
+    return archive.read("topic_records")
+
+
 def create_snapshot(archive: Archive, name: str, tables=Archive.TABLES) -> DataFrame:
     """Copy archive tables under ``snapshots/<name>`` and record the snapshot with its size."""
     created = _now()

@@ -105,3 +105,45 @@ def tail_candidates(df: DataFrame, n: int, partitions: int) -> DataFrame:
     per_partition = -(-n // max(partitions, 1))
     w = Window.partitionBy("kafka_partition").orderBy(F.col("kafka_offset").desc())
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= per_partition).drop("_r")
+
+
+def after_cursor_mixed(df: DataFrame, order: list[tuple[str, bool]], cursor: tuple) -> DataFrame:
+    """Rows strictly after ``cursor`` for an order with per-column directions ``(column, descending)``.
+
+    Lexicographic: beyond on the first column, or equal on it and beyond on the
+    next, and so on.  The leading column's bound is also applied on its own so
+    the scan can skip row groups.
+    """
+    lits = [_cursor_literal(v) for v in cursor]
+    clause = F.lit(False)
+    equal = F.lit(True)
+    for (col, desc), lit in zip(order, lits):
+        beyond = F.col(col) < lit if desc else F.col(col) > lit
+        clause = clause | (equal & beyond)
+        equal = equal & (F.col(col) == lit)
+    lead, lead_desc = order[0]
+    bound = F.col(lead) <= lits[0] if lead_desc else F.col(lead) >= lits[0]
+    return df.where(bound).where(clause)
+
+
+def page(df: DataFrame, order: list[tuple[str, bool]], limit: int, cursor: tuple | None = None,
+         pos_col: str = "page_pos") -> DataFrame:
+    """One page of ``limit`` rows after ``cursor`` for a mixed-direction order, with ``has_more``."""
+    if cursor is not None:
+        df = after_cursor_mixed(df, order, cursor)
+    cols = [F.col(c).desc() if d else F.col(c).asc() for c, d in order]
+    top = df.orderBy(*cols).limit(limit + 1)
+    numbered = top.withColumn(pos_col, F.row_number().over(Window.orderBy(*cols)))
+    more = F.max(F.col(pos_col)).over(Window.partitionBy(F.lit(1))) > limit
+    return numbered.withColumn("has_more", more).where(F.col(pos_col) <= limit)
+
+
+def entity_scan(entity_records: DataFrame, entity_type: str, entity_id: str, bucket_count: int) -> DataFrame:
+    """One entity's rows: the bucket is computed from the id, so a table partitioned by
+    (entity_type, bucket) is pruned to a single partition before the id filter."""
+    from reelhouse.functions.ids import entity_bucket
+
+    bucket = entity_bucket(F.lit(entity_type), F.lit(entity_id), F.lit(bucket_count))
+    b = entity_records.sparkSession.range(1).select(bucket.alias("b")).first()["b"]
+    return entity_records.where((F.col("entity_type") == entity_type) & (F.col("bucket") == b)
+                                & (F.col("entity_id") == entity_id))

@@ -9,6 +9,8 @@ over many tasks.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,3 +122,75 @@ def progress(sent: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sent"), F.lit(0).cast("bigint").alias("errors"),
         F.max("kafka_timestamp").alias("last_ts"))
 
+
+
+@dataclass(frozen=True)
+class GapOp:
+    """An edit of the gap before a message: cut, hold (set), trim (by ms or factor), pad, scale."""
+
+    kind: str
+    ms: int | None = None
+    factor: float | None = None
+
+    def apply(self, gap: Column) -> Column:
+        if self.kind == "cut":
+            return F.lit(0).cast("bigint")
+        if self.kind == "hold":
+            return F.lit(self.ms).cast("bigint")
+        if self.kind == "trim":
+            if self.ms is not None:
+                return F.greatest(gap - F.lit(self.ms), F.lit(0)).cast("bigint")
+            return F.round(gap * F.lit(1.0 - self.factor)).cast("bigint")
+        if self.kind == "pad":
+            return (gap + F.lit(self.ms)).cast("bigint")
+        if self.kind == "scale":
+            return F.round(gap * F.lit(self.factor)).cast("bigint")
+        raise ValueError(f"unknown gap operation {self.kind!r}")
+
+
+@dataclass(frozen=True)
+class GapRule:
+    """Which gaps to edit and how.
+
+    ``after``: the previous message matches; ``before``: this message matches;
+    ``within``: a boolean column marking messages inside a fragment; ``min_ms``
+    / ``max_ms`` bound the original gap.  The first matching rule applies.
+    """
+
+    op: GapOp
+    after: Column | None = None
+    before: Column | None = None
+    within: Column | None = None
+    min_ms: int | None = None
+    max_ms: int | None = None
+
+
+def edit_gap_rules(df: DataFrame, order_cols: list[str], rules: list[GapRule]) -> DataFrame:
+    """Gaps to the previous message, edited by the first matching rule, and emit offsets."""
+    flagged = df
+    for i, r in enumerate(rules):
+        if r.after is not None:
+            flagged = flagged.withColumn(f"_after{i}", F.coalesce(r.after, F.lit(False)))
+    ranked = with_replay_positions(flagged, order_cols)
+    prev_cols = ["kafka_timestamp"] + [f"_after{i}" for i, r in enumerate(rules) if r.after is not None]
+    prev = neighbour(ranked, ["_replay"], "_rpos", prev_cols, -1, "_prev_")
+    gap = F.coalesce(F.unix_millis("kafka_timestamp") - F.unix_millis("_prev_kafka_timestamp"), F.lit(0))
+    g = prev.withColumn("gap_ms", gap.cast("bigint"))
+    edited = F.col("gap_ms")
+    for i, r in reversed(list(enumerate(rules))):
+        sel = F.col("_prev_kafka_timestamp").isNotNull()
+        if r.after is not None:
+            sel = sel & F.coalesce(F.col(f"_prev__after{i}"), F.lit(False))
+        if r.before is not None:
+            sel = sel & F.coalesce(r.before, F.lit(False))
+        if r.within is not None:
+            sel = sel & F.coalesce(r.within, F.lit(False))
+        if r.min_ms is not None:
+            sel = sel & (F.col("gap_ms") >= r.min_ms)
+        if r.max_ms is not None:
+            sel = sel & (F.col("gap_ms") <= r.max_ms)
+        edited = F.when(sel, r.op.apply(F.col("gap_ms"))).otherwise(edited)
+    g = g.withColumn("edited_gap_ms", edited.cast("bigint"))
+    out = running_sum(g, ["_replay"], "_rpos", F.col("edited_gap_ms"), "emit_offset_ms")
+    drop = [c for c in out.columns if c.startswith(("_prev_", "_after"))] + ["_replay", "_rpos"]
+    return out.drop(*drop)
