@@ -31,10 +31,22 @@ class Sequences:
 
     @classmethod
     def build(cls, df: DataFrame, keys: list[str], order_cols: list[str], name: Column,
-              ts_col: str = "kafka_timestamp") -> "Sequences":
-        """Rank rows inside each sequence and attach the event name."""
+              materialize: bool = True) -> "Sequences":
+        """Rank rows inside each sequence and attach the event name.
+
+        With ``materialize`` the ranked events are checkpointed to the shared
+        folder, which cuts the lineage: pattern operators read the events in
+        several branches, and each would otherwise repeat the dedup, the range
+        sort and the joins that ranking needs.
+        """
         ranked = positions(df.withColumn("name", name), keys, order_cols, "pos")
-        return cls(ranked.withColumn("pos", F.col("pos").cast("int")), list(keys))
+        ranked = ranked.withColumn("pos", F.col("pos").cast("int"))
+        if materialize:
+            from reelhouse.session import shared_folder
+
+            shared_folder(df.sparkSession)
+            ranked = ranked.checkpoint(eager=True)
+        return cls(ranked, list(keys))
 
     def lengths(self) -> DataFrame:
         return self.events.groupBy(*self.keys).agg(F.count(F.lit(1)).cast("int").alias("seq_len"))
@@ -86,9 +98,11 @@ def _has_border(pattern: list[str]) -> bool:
 def occurrences(seqs: Sequences, pattern: list[str]) -> DataFrame:
     """Non-overlapping left-to-right occurrences of consecutive event names.
 
-    Rows: keys, ``start``, ``end`` (exclusive) and ``k`` (0-based index).
-    Patterns whose prefix equals their suffix could overlap themselves and are
-    not supported here.
+    Rows: keys, ``start``, ``end`` (exclusive), ``k`` (0-based index) and
+    ``prev_end`` (end of occurrence k-1, null for the first).  Index and
+    previous end come from block scans over the events, so no second ranking
+    is needed.  Patterns whose prefix equals their suffix could overlap
+    themselves and are not supported here.
     """
     if _has_border(pattern):
         raise NotImplementedError("self-overlapping patterns need a left-to-right scan")
@@ -97,10 +111,12 @@ def occurrences(seqs: Sequences, pattern: list[str]) -> DataFrame:
     for i, name in enumerate(pattern[1:], start=1):
         e = neighbour(e, seqs.keys, "pos", ["name"], i, f"_n{i}_")
         cond = cond & F.coalesce(F.col(f"_n{i}_name") == name, F.lit(False))
-    occ = e.where(cond).select(*seqs.keys, F.col("pos").alias("start"),
-                               (F.col("pos") + len(pattern)).alias("end"))
-    ranked = positions(occ, seqs.keys, ["start"], "k")
-    return ranked.withColumn("k", F.col("k").cast("int"))
+    e = e.select(*seqs.keys, "pos", cond.alias("_start"))
+    e = running_count(e, seqs.keys, "pos", F.col("_start"), "k", inclusive=False)
+    e = previous_position(e, seqs.keys, "pos", F.col("_start"), "_prev")
+    return e.where("_start").select(
+        *seqs.keys, F.col("pos").alias("start"), (F.col("pos") + len(pattern)).alias("end"),
+        F.col("k").cast("int").alias("k"), (F.col("_prev") + len(pattern)).alias("prev_end"))
 
 
 def split_parts(seqs: Sequences, pattern: list[str]) -> DataFrame:
@@ -113,14 +129,13 @@ def split_parts(seqs: Sequences, pattern: list[str]) -> DataFrame:
     occ = occurrences(seqs, pattern)
     counts = occ.groupBy(*k).agg(F.count(F.lit(1)).cast("int").alias("split_count"),
                                  F.max("end").alias("last_end"))
-    prev = neighbour(occ, k, "k", ["end"], -1, "prev_")
-    prev = prev.join(counts, on=k)
+    occ = occ.join(counts, on=k)
     prev_end = F.coalesce(F.col("prev_end"), F.lit(0))
-    before = prev.where(F.col("start") > prev_end).select(
+    before = occ.where(F.col("start") > prev_end).select(
         *k, prev_end.alias("part_from"), F.col("start").alias("part_to"), F.lit("before").alias("kind"),
         F.col("k").alias("split_index"), "split_count")
-    match = prev.select(*k, F.col("start").alias("part_from"), F.col("end").alias("part_to"),
-                        F.lit("match").alias("kind"), F.col("k").alias("split_index"), "split_count")
+    match = occ.select(*k, F.col("start").alias("part_from"), F.col("end").alias("part_to"),
+                       F.lit("match").alias("kind"), F.col("k").alias("split_index"), "split_count")
     lengths = seqs.lengths()
     tails = counts.join(lengths, on=k).where(F.col("seq_len") > F.col("last_end")).select(
         *k, F.col("last_end").alias("part_from"), F.col("seq_len").alias("part_to"), F.lit("tail").alias("kind"),

@@ -39,6 +39,10 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings every job relies on (UTC, dynamic overwrite)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    # Joins against per-entity, per-range and per-block tables rely on adaptive
+    # execution to broadcast them only when small and to split skewed partitions.
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     # Payload JSON can repeat a member; the last one wins, as in common JSON readers.
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     return spark
