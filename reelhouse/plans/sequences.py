@@ -339,3 +339,15 @@ def pattern_null_report(spark: SparkSession, root: str) -> DataFrame:
     rows = F.array(*[F.struct(F.lit(expr).alias("expression"), cause.alias("cause")) for expr, cause in checks])
     causes = t.select(F.inline(rows)).where(F.col("cause").isNotNull())
     return causes.groupBy("expression", "cause").agg(F.count(F.lit(1)).alias("sequences"))
+
+
+def search_to_cart(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: the first one or two searches followed, within three events that are not a
+    logout, by an add-to-cart (tags S, G, C), for search-to-cart conversion journeys."""
+    from reelhouse.operators.elements import ElementPattern, element, match_first
+
+    seqs = entity_sequences(spark, root, "user")
+    pattern = ElementPattern([element("search{1,2}", "S"), element("(^logout){0,3}", "G"),
+                              element("add_to_cart", "C")])
+    out = match_first(seqs, pattern)
+    return out.select("entity_id", "seq_len", "matched", "s_from", "s_to", "g_from", "g_to", "c_from", "c_to")

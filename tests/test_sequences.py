@@ -304,3 +304,17 @@ def test_pattern_null_report(spark, data_root, devices):
         if n:
             want[key] = n
     assert got == want
+
+
+def test_search_to_cart(spark, data_root, users):
+    from tests.test_elements import _first
+    from reelhouse.operators.elements import ElementPattern, element
+
+    pat = ElementPattern([element("search{1,2}", "S"), element("(^logout){0,3}", "G"), element("add_to_cart", "C")])
+    got = {r.entity_id: r for r in SQ.search_to_cart(spark, data_root).collect()}
+    for eid, ev in users.items():
+        want = _first([e[0] for e in ev], pat)
+        g = got[eid]
+        assert g.matched == (want is not None)
+        if want:
+            assert [(g.s_from, g.s_to), (g.g_from, g.g_to), (g.c_from, g.c_to)] == want[2]
