@@ -3,23 +3,25 @@
 One entity may hold a large share of all rows (a hot device, a busy user), so
 nothing here partitions a window by the entity alone:
 
-* :func:`positions` gives every row its dense rank inside its group.  The
-  sort key (group, order) is cut into ranges by boundaries taken from a fixed
-  size sample, and each row gets its range number from a pure expression (a
-  binary search over the boundaries).  Ranks are computed inside each
-  (group, range) window, which the boundaries keep small even for a hot
-  group, and a table of per-(group, range) counts turns them into group ranks.
-  Because the range number is a deterministic function of the row, recomputed
-  tasks and separate plan branches always agree.
-* Scans along a sequence (next / previous matching position, running counts)
-  run in blocks of ``block`` consecutive positions, which bounds every window
-  partition, plus a carry table with one row per (group, block), which is
-  ``block`` times smaller than the data.
-
-Joins against the small per-range and per-block tables are planned by
-adaptive execution, which broadcasts them only when their measured size is
-under the broadcast threshold and otherwise uses a shuffle join on
-(group, range) or (group, block), keys that are balanced by construction.
+* :func:`positions` gives every row its dense rank inside its group.  Group
+  sizes come from a partially aggregated count.  Groups larger than
+  ``range_rows`` are cut into ranges of their order key: a sample chosen by a
+  hash of the row (so it does not depend on row order) gives each hot group a
+  sorted array of boundaries, and each row finds its range by a fixed-depth
+  binary search over its group's array.  Rows are ranked inside each
+  (group, range) window, which is at most about ``range_rows`` rows, and a
+  table of per-(group, range) counts turns local ranks into group ranks.
+  Everything is a deterministic function of the data, so retried tasks and
+  separate plan branches always agree, and nothing runs on the driver.
+* Scans along a sequence (next / previous matching position, running counts
+  and sums) run in blocks of ``block`` consecutive positions, which bounds
+  every window partition, plus a carry table with one row per
+  (group, block), which is ``block`` times smaller than the data.
+
+Joins against the small per-group, per-range and per-block tables are planned
+by adaptive execution, which broadcasts them only when their measured size is
+under the broadcast threshold and otherwise uses a shuffle join on keys that
+are balanced by construction.
 """
 
 from __future__ import annotations
@@ -28,66 +30,61 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 1 << 14
-SAMPLE_PER_RANGE = 32
+RANGE_ROWS = 1 << 21
+SAMPLES_PER_RANGE = 16
+_SEARCH_STEPS = 26
 
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def range_boundaries(df: DataFrame, keys: list[str], ranges: int, seed: int = 17) -> list[tuple]:
-    """Up to ``ranges - 1`` ascending boundaries of the key tuple, from a fixed-size sample.
+def _count_at_most(bounds: Column, key: Column) -> Column:
+    """How many elements of the sorted array ``bounds`` are <= ``key`` (binary search)."""
+    def step(acc, _):
+        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
+        go_right = F.get(bounds, mid) <= key
+        moved = F.when(go_right, F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi"))).otherwise(
+            F.struct(acc["lo"].alias("lo"), mid.alias("hi")))
+        return F.when(acc["lo"] < acc["hi"], moved).otherwise(acc)
 
-    The sample is a distributed top-k on a seeded random number over the key
-    columns only, so its size does not grow with the data.
+    start = F.struct(F.lit(0).alias("lo"), F.size(bounds).alias("hi"))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(_SEARCH_STEPS)), start, step, lambda acc: acc["lo"])
+    return F.when(bounds.isNull(), F.lit(0)).otherwise(found)
+
+
+def range_bounds(df: DataFrame, group_cols: list[str], order_cols: list[str], range_rows: int) -> DataFrame:
+    """Per group larger than ``range_rows``: a sorted array of order-key boundaries.
+
+    About ``SAMPLES_PER_RANGE`` rows per range are sampled by a hash of the
+    full key, and every ``SAMPLES_PER_RANGE``-th sampled key becomes a
+    boundary, so each range holds about ``range_rows`` rows.
     """
-    if ranges <= 1:
-        return []
-    k = ranges * SAMPLE_PER_RANGE
-    sample = (df.select(*keys).withColumn("_r", F.rand(seed)).orderBy("_r").limit(k)
-              .orderBy(*keys).drop("_r").collect())
-    if not sample:
-        return []
-    step = len(sample) / ranges
-    picked = []
-    for i in range(1, ranges):
-        row = tuple(sample[min(int(i * step), len(sample) - 1)])
-        if any(v is None for v in row):
-            continue
-        if not picked or row > picked[-1]:
-            picked.append(row)
-    return picked
-
-
-def range_number(df: DataFrame, keys: list[str], boundaries: list[tuple]) -> Column:
-    """Range index of each row: how many boundaries are <= its key tuple (binary search)."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    row = F.struct(*[F.col(k).alias(k) for k in keys])
-    bounds = [F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(keys, b)]) for b in boundaries]
-
-    def search(lo: int, hi: int) -> Column:
-        # boundaries[lo:hi] undecided; rows below boundaries[lo] were sent left already
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(row < bounds[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(bounds)).cast("int")
+    order = F.struct(*[F.col(c) for c in order_cols])
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.where(F.col("_n") > F.lit(range_rows)).select(*group_cols)
+    scale = 1 << 30
+    keep_below = max(1, int(scale * min(1.0, SAMPLES_PER_RANGE / range_rows)))
+    pick = F.pmod(F.xxhash64(*group_cols, *order_cols), F.lit(scale)) < F.lit(keep_below)
+    sample = df.join(hot, on=group_cols, how="left_semi").where(pick).select(*group_cols, order.alias("_k"))
+    every = SAMPLES_PER_RANGE
+    return sample.groupBy(*group_cols).agg(
+        F.filter(F.sort_array(F.collect_list("_k")), lambda x, i: F.pmod(i, F.lit(every)) == every - 1).alias("_bounds"))
 
 
 def positions(df: DataFrame, group_cols: list[str], order_cols: list[str], pos_col: str = "pos",
-              start: int = 0, ranges: int | None = None) -> DataFrame:
+              start: int = 0, range_rows: int | None = None) -> DataFrame:
     """Add ``pos_col``: the dense rank (from ``start``) of each row inside its group.
 
     ``order_cols`` should give a total order inside a group (rows tied on all
     of them are ranked in an arbitrary order).  Group columns must not be null.
     """
-    spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = list(group_cols) + list(order_cols)
-    bounds = range_boundaries(df, keys, n)
-    ranged = df.withColumn("_rng", range_number(df, keys, bounds))
-    local = Window.partitionBy(*group_cols, "_rng").orderBy(*keys)
+    target = range_rows or int(df.sparkSession.conf.get("reelhouse.positions.rangeRows", str(RANGE_ROWS)))
+    order = F.struct(*[F.col(c) for c in order_cols])
+    bounds = range_bounds(df, group_cols, order_cols, target)
+    ranged = df.join(bounds, on=group_cols, how="left")
+    ranged = ranged.withColumn("_rng", _count_at_most(F.col("_bounds"), order)).drop("_bounds")
+    local = Window.partitionBy(*group_cols, "_rng").orderBy(*order_cols)
     ranged = ranged.withColumn("_local", F.row_number().over(local) - 1)
     seg = ranged.groupBy(*group_cols, "_rng").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*group_cols).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)

@@ -318,3 +318,15 @@ def test_search_to_cart(spark, data_root, users):
         assert g.matched == (want is not None)
         if want:
             assert [(g.s_from, g.s_to), (g.g_from, g.g_to), (g.c_from, g.c_to)] == want[2]
+
+
+def test_patterns_with_hot_groups_split(spark, data_root, devices, users):
+    """The same answers when every sequence longer than 20 events is cut into ranges."""
+    spark.conf.set("reelhouse.positions.rangeRows", "20")
+    try:
+        test_pattern_match(spark, data_root, devices)
+        test_match_split(spark, data_root, users)
+        test_funnels(spark, data_root, users)
+        test_gap_fragments(spark, data_root, devices)
+    finally:
+        spark.conf.unset("reelhouse.positions.rangeRows")

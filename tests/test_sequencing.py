@@ -18,7 +18,7 @@ def _events(spark, seed=5):
 
 def test_positions_match_sorted_rank(spark):
     df, rows = _events(spark)
-    got = {(r.g, r.i): r.pos for r in S.positions(df, ["g"], ["t", "i"], "pos", ranges=16).collect()}
+    got = {(r.g, r.i): r.pos for r in S.positions(df, ["g"], ["t", "i"], "pos", range_rows=40).collect()}
     for g in {r[0] for r in rows}:
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
         for k, r in enumerate(ordered):
@@ -27,7 +27,7 @@ def test_positions_match_sorted_rank(spark):
 
 def test_scans_match_brute_force(spark):
     df, rows = _events(spark)
-    ranked = S.positions(df, ["g"], ["t", "i"], "pos", ranges=8)
+    ranked = S.positions(df, ["g"], ["t", "i"], "pos", range_rows=100)
     out = S.next_position(ranked, ["g"], "pos", F.col("name") == "x", "nx", block=7)
     out = S.previous_position(out, ["g"], "pos", F.col("name") == "y", "py", block=7)
     out = S.running_count(out, ["g"], "pos", F.col("name") == "z", "cz", block=7)
@@ -50,3 +50,9 @@ def test_neighbour_join(spark):
         names = [r[3] for r in sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))]
         for p in range(len(names)):
             assert got[(g, p)] == (names[p + 1] if p + 1 < len(names) else None)
+
+
+def test_hot_group_is_split_into_ranges(spark):
+    df, rows = _events(spark)
+    bounds = S.range_bounds(df, ["g"], ["t", "i"], 40).collect()
+    assert [r.g for r in bounds] == ["hot"] and len(bounds[0]._bounds) >= 5
