@@ -105,3 +105,21 @@ def test_derived_read(spark, data_root):
     assert state.count() == er.where("entity_type = 'customer'").select("entity_id").distinct().count()
     tail = DerivedRead("device", output="last_n", last_n=2).build(er)
     assert tail.groupBy("entity_id").count().where("count > 2").count() == 0
+
+
+def test_kafka_edges(spark):
+    from reelhouse.sources import kafka
+
+    # rows shaped like the Kafka source, made up for the test
+    raw = spark.createDataFrame(
+        [(bytearray(b"k1"), bytearray(b'{"a":1}'), "t", 3, 10, T0, [("h", bytearray(b"v")), ("b", bytearray(b"\xff"))])],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "headers array<struct<key:string,value:binary>>")
+    feed = kafka.from_kafka_rows(raw).first()
+    assert (feed.topic, feed.kafka_partition, feed.kafka_offset, feed.kafka_key) == ("t", 3, 10, "k1")
+    assert [(h.key, h.value) for h in feed.headers] == [("h", "v"), ("b", "/w==")]
+    out = kafka.sink_frame(spark.createDataFrame(
+        [("x", 1, "k", '{"a":1}', [("h", "v")])],
+        "target_topic string, target_partition int, kafka_key string, value string, "
+        "headers array<struct<key:string,value:string>>")).first()
+    assert (out.topic, out.partition, bytes(out.key), bytes(out.value)) == ("x", 1, b"k", b'{"a":1}')
