@@ -1,4 +1,4 @@
-"""Plain-Python references for sequence jobs, over histories read with DuckDB."""
+"""Plain-Python versions of sequence jobs, over histories read with DuckDB."""
 
 from __future__ import annotations
 

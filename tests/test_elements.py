@@ -1,4 +1,4 @@
-"""Bounded element patterns against a plain recursive matcher written for this test."""
+"""Bounded element patterns against a plain recursive matcher written for this test, on made-up sequences."""
 
 import random
 
@@ -47,7 +47,7 @@ def _first(names, pat):
     return None
 
 
-def test_random_patterns_match_recursive_reference(spark):
+def test_random_patterns_match_recursive_matcher(spark):
     rnd = random.Random(1)
     rows = []
     for s in range(25):

@@ -1,4 +1,4 @@
-"""Sequencing primitives against brute force, with one hot group split over many ranges and blocks."""
+"""Sequencing primitives against brute force on made-up events, with one hot group split over many ranges and blocks."""
 
 import random
 
