@@ -169,7 +169,7 @@ def compact_entity_table(archive: Archive, target_bytes: int = TARGET_FILE_BYTES
     table = archive.entity
     df = table.read()
     size = max(table.size_bytes(), 1)
-    files = max(1, math.ceil(size / target_bytes))
+    files = max(math.ceil(size / target_bytes), archive.spark.sparkContext.defaultParallelism)
     keys = ["entity_type", "bucket", "entity_id", "kafka_timestamp", "recorded_at"]
     rows = df.count()
     compacted = df.repartitionByRange(files, *keys).sortWithinPartitions(*keys)
@@ -183,7 +183,7 @@ def compact_raw_table(archive: Archive, target_bytes: int = TARGET_FILE_BYTES) -
     started = _now()
     table = archive.raw
     df = table.read()
-    files = max(1, math.ceil(max(table.size_bytes(), 1) / target_bytes))
+    files = max(math.ceil(max(table.size_bytes(), 1) / target_bytes), archive.spark.sparkContext.defaultParallelism)
     keys = ["topic", "record_date", "kafka_timestamp", "kafka_partition", "kafka_offset"]
     rows = df.count()
     table.replace(df.repartitionByRange(files, *keys).sortWithinPartitions(*keys))

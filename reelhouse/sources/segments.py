@@ -97,6 +97,10 @@ class SegmentTable:
     def _write_segment(self, df: DataFrame, sort_cols: list[str] | None = None) -> str:
         seg = f"{self.path}/seg-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:10]}"
         out = df.select(*[f.name for f in self.schema.fields])
+        if self.partition_cols and not sort_cols:
+            # adaptive rebalancing spreads partition folders over tasks, splits a hot
+            # partition and merges small ones, so files are few and of even size
+            out = out.hint("rebalance", *self.partition_cols)
         if sort_cols:
             out = out.sortWithinPartitions(*self.partition_cols, *sort_cols)
         writer = out.write.mode("errorifexists")
