@@ -330,3 +330,36 @@ def test_patterns_with_hot_groups_split(spark, data_root, devices, users):
         test_gap_fragments(spark, data_root, devices)
     finally:
         spark.conf.unset("reelhouse.positions.rangeRows")
+
+
+def test_topic_sequence_match(spark, data_root):
+    import duckdb
+
+    con = duckdb.connect()
+    rows = con.execute(f"""
+      SELECT kafka_partition, coalesce(message_type, '') FROM read_parquet('{data_root}/topic_records.parquet')
+      WHERE topic = 'match.feed'
+      QUALIFY row_number() OVER (PARTITION BY topic, kafka_partition, kafka_offset ORDER BY recorded_at DESC) = 1
+      ORDER BY kafka_partition, kafka_timestamp, kafka_offset""").fetchall()
+    seqs = {}
+    for p, name in rows:
+        seqs.setdefault(p, []).append(name)
+    got = {r.kafka_partition: r for r in SQ.topic_sequence_match(spark, data_root).collect()}
+    assert set(got) == set(seqs)
+    for p, names in seqs.items():
+        want = None
+        i = 0
+        while i < len(names):
+            if names[i] == "score":
+                j = i
+                while j < len(names) and names[j] == "score":
+                    j += 1
+                if j - i >= 3:
+                    want = (i, j)
+                    break
+                i = j
+            else:
+                i += 1
+        g = got[p]
+        assert (g.seq_len, g.matched) == (len(names), want is not None)
+        assert (g.s_from, g.s_to) == (want or (None, None))

@@ -112,3 +112,41 @@ def test_entity_diff_matches_sequential(spark, data_root):
             ch, bf = got[(eid, i)]
             bf = None if bf is None else {k: json.loads(x) for k, x in bf.items()}
             assert (ch, bf) == want, (eid, i)
+
+
+def _parsed(v):
+    try:
+        return json.loads(bytes(v).decode("utf-8")), True
+    except Exception:
+        return None, False
+
+
+def test_state_last_value(spark, data_root):
+    got = {r.entity_id: (json.loads(r.state), r.event_count) for r in shapes.state_last_value(spark, data_root).collect()}
+    for eid, events in _histories(data_root, "device").items():
+        last = {}
+        for v, _, _ in events:
+            if v is None:
+                continue
+            x, ok = _parsed(v)
+            if ok and x is not None:
+                last = x
+        assert got[eid] == (last, len(events)), eid
+
+
+def test_state_last_per_topic(spark, data_root):
+    got = {r.entity_id: json.loads(r.state) for r in shapes.state_last_per_topic(spark, data_root).collect()}
+    for eid, events in _histories(data_root, "order").items():
+        first_seen, last_json = [], {}
+        for v, _, topic in events:
+            if topic not in first_seen:
+                first_seen.append(topic)
+            if v is not None:
+                x, ok = _parsed(v)
+                if ok and x is not None:
+                    last_json[topic] = x
+        state = {}
+        for topic in first_seen:
+            if isinstance(last_json.get(topic), dict):
+                _merge(state, json.loads(json.dumps(last_json[topic])))
+        assert got[eid] == state, eid
