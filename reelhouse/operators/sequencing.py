@@ -3,11 +3,10 @@
 One entity may hold a large share of all rows (a hot device, a busy user), so
 nothing here partitions a window by the entity alone:
 
-* :func:`positions` gives every row its dense rank inside its group.  Group
-  sizes come from a partially aggregated count.  Groups larger than
-  ``range_rows`` are cut into ranges of their order key: a sample chosen by a
-  hash of the row (so it does not depend on row order) gives each hot group a
-  sorted array of boundaries, and each row finds its range by a fixed-depth
+* :func:`positions` gives every row its dense rank inside its group.  Groups
+  larger than about ``range_rows`` are cut into ranges of their order key: a
+  sample chosen by a hash of the row (so it does not depend on row order)
+  gives each such group a sorted array of boundaries, and each row finds its range by a fixed-depth
   binary search over its group's array.  Rows are ranked inside each
   (group, range) window, which is at most about ``range_rows`` rows, and a
   table of per-(group, range) counts turns local ranks into group ranks.
@@ -54,22 +53,23 @@ def _count_at_most(bounds: Column, key: Column) -> Column:
 
 
 def range_bounds(df: DataFrame, group_cols: list[str], order_cols: list[str], range_rows: int) -> DataFrame:
-    """Per group larger than ``range_rows``: a sorted array of order-key boundaries.
+    """Per group of more than about ``range_rows`` rows: a sorted array of order-key boundaries.
 
-    About ``SAMPLES_PER_RANGE`` rows per range are sampled by a hash of the
-    full key, and every ``SAMPLES_PER_RANGE``-th sampled key becomes a
-    boundary, so each range holds about ``range_rows`` rows.
+    Rows are sampled at ``SAMPLES_PER_RANGE / range_rows`` by a hash of the full
+    key (so the sample does not depend on row order), and every
+    ``SAMPLES_PER_RANGE``-th sampled key of a group becomes a boundary: small
+    groups get none and stay one range, each range holds about ``range_rows``
+    rows, and the sample is that many times smaller than the data.
     """
     order = F.struct(*[F.col(c) for c in order_cols])
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > F.lit(range_rows)).select(*group_cols)
     scale = 1 << 30
     keep_below = max(1, int(scale * min(1.0, SAMPLES_PER_RANGE / range_rows)))
     pick = F.pmod(F.xxhash64(*group_cols, *order_cols), F.lit(scale)) < F.lit(keep_below)
-    sample = df.join(hot, on=group_cols, how="left_semi").where(pick).select(*group_cols, order.alias("_k"))
+    sample = df.where(pick).select(*group_cols, order.alias("_k"))
     every = SAMPLES_PER_RANGE
-    return sample.groupBy(*group_cols).agg(
+    bounds = sample.groupBy(*group_cols).agg(
         F.filter(F.sort_array(F.collect_list("_k")), lambda x, i: F.pmod(i, F.lit(every)) == every - 1).alias("_bounds"))
+    return bounds.where(F.size("_bounds") > 0)
 
 
 def positions(df: DataFrame, group_cols: list[str], order_cols: list[str], pos_col: str = "pos",
