@@ -10,7 +10,7 @@ from reelhouse.functions import payload as P
 from reelhouse.functions.instants import millis_between
 from reelhouse.operators import patterns as PT
 from reelhouse.operators.dedup import latest_entity, latest_raw
-from reelhouse.operators.sequencing import positions, previous_position, running_count
+from reelhouse.operators.sequencing import previous_position, running_count
 from reelhouse.tables import ENTITY_ORDER, read_table
 
 ENTITY = ["entity_type", "entity_id"]

@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from reelhouse.operators.elements import Element, ElementPattern, element, match_first
 from reelhouse.operators.patterns import Sequences

@@ -218,8 +218,7 @@ def test_metadata_headers_and_replay_to_topic(spark, data_root):
     by_key = {}
     emit, prev = 0, None
     for p, o, v, h, ts, k in msgs:
-        ms = int(ts.timestamp() * 1000) if False else (int((ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
-                                                            / dt.timedelta(microseconds=1)) // 1000)
+        ms = int((ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1)) // 1000
         if prev is not None and ms - prev > 0:
             emit += (ms - prev) // 2
         prev = ms
