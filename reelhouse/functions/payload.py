@@ -41,8 +41,13 @@ def payload_json(value: Column | str = "kafka_value") -> Column:
 
 
 def is_json_object(value: Column | str = "kafka_value") -> Column:
-    """True when the payload parses as a JSON object."""
-    return F.coalesce(F.schema_of_variant(payload_json(value)).startswith("OBJECT"), F.lit(False))
+    """True when the payload parses as a JSON object.
+
+    Looks at the first non-blank character next to the (shared) parse, rather
+    than deriving the whole document's type.
+    """
+    text = payload_string(value)
+    return F.coalesce(F.ltrim(text).startswith("{") & payload_json(value).isNotNull(), F.lit(False))
 
 
 def json_text(value: Column | str, path: str) -> Column:
