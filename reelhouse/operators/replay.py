@@ -95,25 +95,23 @@ def edited_gaps(df: DataFrame, order_cols: list[str], select: Column, edit: Colu
     return out.drop("_prev_kafka_timestamp", "_replay", "_rpos")
 
 
-def first_in_order(df: DataFrame, order_cols: list[str], col: str = "kafka_timestamp") -> DataFrame:
-    """One row holding ``col`` of the first message in order (a global min aggregate)."""
-    return df.agg(F.min(F.struct(*[F.col(c) for c in order_cols]))[col].alias("_first"))
+def first_in_order(df: DataFrame, order_cols: list[str], col: str = "kafka_timestamp") -> Column:
+    """``col`` of the first message in order, as a scalar subquery (a global min aggregate)."""
+    return df.agg(F.min(F.struct(*[F.col(c) for c in order_cols]))[col]).scalar()
 
 
 def restamp(df: DataFrame, order_cols: list[str], start) -> DataFrame:
     """Shift all timestamps so the first message (in order) lands at ``start``; gaps kept."""
     first = first_in_order(df, order_cols)
-    shift = F.unix_micros(F.lit(start).cast("timestamp")) - F.unix_micros("_first")
-    return df.crossJoin(first).withColumn(
-        "new_ts", F.timestamp_micros(F.unix_micros("kafka_timestamp") + shift)).drop("_first")
+    shift = F.unix_micros(F.lit(start).cast("timestamp")) - F.unix_micros(first)
+    return df.withColumn("new_ts", F.timestamp_micros(F.unix_micros("kafka_timestamp") + shift))
 
 
 def compressed_offsets(df: DataFrame, order_cols: list[str], factor: float) -> DataFrame:
     """Offset to the first message divided by ``factor``, rounded half up, in ms."""
     first = first_in_order(df, order_cols)
-    diff_ms = (F.unix_micros("kafka_timestamp") - F.unix_micros("_first")) / F.lit(1000.0)
-    return df.crossJoin(first).withColumn(
-        "compressed_offset_ms", F.floor(diff_ms / F.lit(float(factor)) + F.lit(0.5)).cast("bigint")).drop("_first")
+    diff_ms = (F.unix_micros("kafka_timestamp") - F.unix_micros(first)) / F.lit(1000.0)
+    return df.withColumn("compressed_offset_ms", F.floor(diff_ms / F.lit(float(factor)) + F.lit(0.5)).cast("bigint"))
 
 
 def progress(sent: DataFrame) -> DataFrame:

@@ -92,11 +92,11 @@ def equal_width_histogram(df: DataFrame, value: Column, bins: int = 10) -> DataF
     v = df.select(value.alias("v"))
     stats = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
                   F.count_if(F.col("v").isNull()).alias("missing"))
+    lo, hi = v.agg(F.min("v")).scalar(), v.agg(F.max("v")).scalar()
+    step = (hi - lo) / F.lit(bins)
+    b = F.when(hi == lo, F.lit(0)).otherwise(F.least(F.floor((F.col("v") - lo) / step), F.lit(bins - 1))).cast("int")
+    counted = v.where(F.col("v").isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
-        F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(bins - 1))).cast("int")
-    counted = v.where(F.col("v").isNotNull()).crossJoin(F.broadcast(stats)).groupBy(b.alias("bin")).agg(
-        F.count(F.lit(1)).alias("count"))
     grid = stats.select("lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")).where(
         F.col("lo").isNotNull())
     filled = grid.join(counted, on="bin", how="left").select(

@@ -90,12 +90,12 @@ FROM d
 def replay_partition_check(spark: SparkSession, root: str) -> DataFrame:
     """Target partitions under each strategy and whether a preserve replay fits eight partitions."""
     df = replay_input(spark, root, "shop.orders", RANGE)
-    check = RP.preserve_fits(df, 8)
-    return df.crossJoin(check).select(
+    fits = RP.preserve_fits(df, 8).scalar()
+    return df.select(
         "kafka_partition", "kafka_offset",
         RP.target_partition("DEFAULT").alias("default_partition"),
         RP.target_partition("PRESERVE").alias("preserve_partition"),
-        RP.target_partition("MODULO", 8).alias("modulo_partition"), "preserve_ok")
+        RP.target_partition("MODULO", 8).alias("modulo_partition"), fits.alias("preserve_ok"))
 
 
 REPLAY_PARTITION_CHECK_SQL = """

@@ -137,7 +137,7 @@ def match_across_entities(spark: SparkSession, root: str) -> DataFrame:
         total(F.col("seq_len") - F.col("r_to")).alias("suffix_events"))
     examples = tags.where(m).select("entity_id").orderBy("entity_id").limit(5).agg(
         F.coalesce(F.array_sort(F.collect_list("entity_id")), F.array().cast("array<string>")).alias("examples"))
-    return totals.crossJoin(examples)
+    return totals.select("*", examples.scalar().alias("examples"))
 
 
 def pattern_model(spark: SparkSession, root: str) -> DataFrame:
@@ -256,10 +256,10 @@ def step_sequence_match(spark: SparkSession, root: str) -> DataFrame:
 def step_reach_rates(spark: SparkSession, root: str) -> DataFrame:
     """Reach rate of each funnel step and the overall match rate."""
     seqs, runs, counted = _user_runs(spark, root)
-    starts = runs.agg(F.count(F.lit(1)).alias("starts"))
-    done = counted.agg(F.count(F.lit(1)).alias("done"))
-    events = seqs.events.agg(F.count(F.lit(1)).alias("events"))
-    t = starts.crossJoin(done).crossJoin(events)
+    starts = runs.agg(F.count(F.lit(1))).scalar()
+    done = counted.agg(F.count(F.lit(1))).scalar()
+    events = seqs.events.agg(F.count(F.lit(1))).scalar()
+    t = seqs.events.sparkSession.range(1).select(starts.alias("starts"), done.alias("done"), events.alias("events"))
     reach1 = F.col("starts") + F.col("done")
     rows = F.array(*[F.struct(F.lit(i).alias("step"), (reach1 if i == 1 else F.col("done")).alias("reach"))
                      for i in (1, 2, 3)])
@@ -282,10 +282,10 @@ def funnel_counts(spark: SparkSession, root: str) -> DataFrame:
     out = grid.join(agg, on=["step", "name"], how="left").select(
         F.col("step").cast("int"), "name", F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"),
         F.coalesce("users", F.lit(0)).cast("bigint").alias("users"))
-    first = out.where(F.col("step") == 1).select(F.col("runs").alias("_r1"))
-    return out.crossJoin(first).select(
+    first = out.where(F.col("step") == 1).select("runs").scalar()
+    return out.select(
         "step", "name", "runs", "users",
-        F.when(F.col("_r1") > 0, F.col("runs") / F.col("_r1")).otherwise(F.lit(0.0)).alias("conversion"))
+        F.when(first > 0, F.col("runs") / first).otherwise(F.lit(0.0)).alias("conversion"))
 
 
 def step_match_examples(spark: SparkSession, root: str) -> DataFrame:
