@@ -24,9 +24,13 @@ def _numeric(c: Column) -> Column:
 
 @dataclass(frozen=True)
 class Leaf:
+    """One comparison on a field.  ``missing="exclude"`` makes a missing field fail every
+    comparison (plain SQL null handling) instead of the default rules above."""
+
     path: str
     op: str
     value: Any = None
+    missing: str = "default"
 
     def column(self, resolve=field) -> Column:
         f = resolve(self.path)
@@ -37,9 +41,13 @@ class Leaf:
             return f.isNotNull()
         if op in ("EQ", "NEQ"):
             eq = _equals(f, self.value)
+            if op == "NEQ" and self.missing == "exclude":
+                return f.isNotNull() & ~eq
             return eq if op == "EQ" else ~eq
         if op in ("GT", "GTE", "LT", "LTE"):
             cmp = _compare(f, self.value, op)
+            if self.missing == "exclude":
+                return F.coalesce(cmp, F.lit(False))
             return F.coalesce(cmp, F.lit(op in ("GTE", "LTE")))
         if op == "CONTAINS":
             return F.coalesce(f.contains(str(self.value)), F.lit(False))

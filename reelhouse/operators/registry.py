@@ -152,3 +152,20 @@ def entity_activity_daily(entity_records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("entities"),
         F.min_by("entity_id", F.struct((-F.col("n")).alias("neg_n"), F.col("entity_id"))).alias("busiest"),
         F.max("n").alias("busiest_messages"))
+
+
+REGISTRY_SORTS = {
+    "id": [("entity_id", False)],
+    "last_activity": [("last_seen", True), ("entity_id", False)],
+    "message_count": [("message_count", True), ("entity_id", False)],
+}
+
+
+def registry_page(known_entities: DataFrame, entity_type: str, sort_by: str = "id", limit: int = 100,
+                  cursor: tuple | None = None) -> DataFrame:
+    """One page of an entity type's registry, sorted by id, by latest activity or by message count
+    (ties by id), after ``cursor`` (the sort values of the previous page's last row)."""
+    from reelhouse.operators.reads import page
+
+    rows = known_entities.where(F.col("entity_type") == entity_type)
+    return page(rows, REGISTRY_SORTS[sort_by], limit, cursor, pos_col="rank")

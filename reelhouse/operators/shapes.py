@@ -17,8 +17,9 @@ def _order_struct(cols: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
-def timeline(kept: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Events per UTC bucket whose size follows each entity's span (<1h minute, <7d hour, else day).
+def timeline(kept: DataFrame, group_cols: list[str], granularity: str | None = None) -> DataFrame:
+    """Events per UTC bucket whose size follows each entity's span (<1h minute, <7d hour, else day),
+    or a fixed ``granularity`` (minute, hour or day).
 
     Rows are first reduced to one row per (entity, minute); the span and the
     roll-up to hours or days then work on that table, whose size is bounded by
@@ -29,10 +30,11 @@ def timeline(kept: DataFrame, group_cols: list[str]) -> DataFrame:
         F.collect_set("topic").alias("topics"), F.collect_set("message_type").alias("types"))
     span = minutes.groupBy(*group_cols).agg(
         (F.unix_micros(F.max("hi")) - F.unix_micros(F.min("lo"))).alias("span_us"))
-    granularity = (F.when(F.col("span_us") < 3_600 * 1_000_000, F.lit("minute"))
-                   .when(F.col("span_us") < 7 * 86_400 * 1_000_000, F.lit("hour"))
-                   .otherwise(F.lit("day")))
-    m = minutes.join(span.select(*group_cols, granularity.alias("granularity")), on=group_cols)
+    unit = (F.lit(granularity) if granularity else
+            F.when(F.col("span_us") < 3_600 * 1_000_000, F.lit("minute"))
+            .when(F.col("span_us") < 7 * 86_400 * 1_000_000, F.lit("hour"))
+            .otherwise(F.lit("day")))
+    m = minutes.join(span.select(*group_cols, unit.alias("granularity")), on=group_cols)
     bucket = (F.when(F.col("granularity") == "minute", F.col("minute"))
               .when(F.col("granularity") == "hour", F.date_trunc("hour", "minute"))
               .otherwise(F.date_trunc("day", "minute")))

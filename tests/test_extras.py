@@ -123,3 +123,45 @@ def test_kafka_edges(spark):
         "target_topic string, target_partition int, kafka_key string, value string, "
         "headers array<struct<key:string,value:string>>")).first()
     assert (out.topic, out.partition, bytes(out.key), bytes(out.value)) == ("x", 1, b"k", b'{"a":1}')
+
+
+def test_registry_pages_in_three_orders(spark, data_root):
+    from reelhouse.operators.registry import REGISTRY_SORTS, registry_page
+
+    reg = read_table(spark, data_root, "known_entities")
+    users = reg.where("entity_type = 'user'").collect()
+    for sort_by, order in REGISTRY_SORTS.items():
+        seen, cursor = [], None
+        while True:
+            page = registry_page(reg, "user", sort_by, 40, cursor).orderBy("rank").collect()
+            seen += [r.entity_id for r in page]
+            if not page or not page[-1].has_more:
+                break
+            cursor = tuple(page[-1][c] for c, _ in order)
+        key = {"id": lambda r: r.entity_id,
+               "last_activity": lambda r: (-r.last_seen.timestamp(), r.entity_id),
+               "message_count": lambda r: (-r.message_count, r.entity_id)}[sort_by]
+        assert seen == [r.entity_id for r in sorted(users, key=key)], sort_by
+
+
+def test_missing_field_rules(spark):
+    from reelhouse.functions import predicates as PR
+
+    # payloads made up for the test
+    df = spark.createDataFrame([(bytearray(b'{"a": 5}'),), (bytearray(b'{"b": 1}'),)], "kafka_value binary")
+    default = [r.x for r in df.select(PR.leaf("$.a", "LTE", 3).column().alias("x")).collect()]
+    plain = [r.x for r in df.select(PR.Leaf("$.a", "LTE", 3, missing="exclude").column().alias("x")).collect()]
+    assert default == [False, True] and plain == [False, False]
+
+
+def test_matcher_preview_and_fixed_timeline(spark, data_root):
+    from reelhouse.operators import shapes
+    from reelhouse.operators.routing import preview_matcher
+
+    inbound = read_table(spark, data_root, "inbound_messages").where("topic = 'iot.telemetry'")
+    p = preview_matcher(inbound, "value", "$.reading.device")
+    assert p.where("matched").count() == p.where("id IS NOT NULL").count() > 0
+    er = read_table(spark, data_root, "entity_records").where("entity_type = 'fixture'")
+    t = shapes.timeline(er, ["entity_type", "entity_id"], granularity="day")
+    assert {r.granularity for r in t.collect()} == {"day"}
+    assert t.agg(F.sum("events")).first()[0] == er.count()
