@@ -306,3 +306,41 @@ def anchored_fragments(seqs: Sequences, start: str, end: str, max_ms: int) -> Da
     return frag.select(*k, F.col("f.pos").cast("int").alias("start_pos"), F.col("f.kafka_timestamp").alias("start_ts"),
                        F.col("f.end_ts").alias("end_ts"), (F.col("_b") - F.col("f.pos") + 1).cast("bigint").alias("events"),
                        F.col("f.duration_ms").alias("duration_ms"))
+
+
+def split_where(seqs: Sequences, starts: Column, part_col: str = "part") -> Sequences:
+    """Number parts inside each sequence: a new part begins at every event where ``starts`` holds.
+
+    The part index is a running count along positions (block scans), so a
+    long sequence needs no range join between events and parts.
+    """
+    e = running_count(seqs.events.withColumn("_starts", F.coalesce(starts, F.lit(False))), seqs.keys, "pos",
+                      F.col("_starts"), part_col)
+    return Sequences(e.drop("_starts"), seqs.keys)
+
+
+def keep_parts(seqs: Sequences, keep: Column, part_col: str = "part") -> Sequences:
+    """Keep the parts for which the aggregate condition ``keep`` holds (e.g. ``F.max(name == 'purchase')``)."""
+    k = seqs.keys
+    kept = seqs.events.groupBy(*k, part_col).agg(keep.alias("_keep")).where("_keep").select(*k, part_col)
+    return Sequences(seqs.events.join(kept, on=[*k, part_col], how="left_semi"), k)
+
+
+def combine(seqs: Sequences, aggregates: list[Column] | None = None, part_col: str = "part") -> tuple[Sequences, DataFrame]:
+    """Merge the remaining parts of each sequence back in order.
+
+    Returns the events renumbered 0.. (positions re-ranked per sequence) and
+    one row per sequence with ``parts``, ``events`` and the given aggregates.
+    """
+    k = seqs.keys
+    renumbered = positions(seqs.events.withColumnRenamed("pos", "_old"), k, ["_old"], "pos")
+    renumbered = renumbered.withColumn("pos", F.col("pos").cast("int")).drop("_old")
+    summary = seqs.events.groupBy(*k).agg(F.count_distinct(part_col).cast("int").alias("parts"),
+                                         F.count(F.lit(1)).cast("int").alias("events"), *(aggregates or []))
+    return Sequences(renumbered, k), summary
+
+
+def keep_sequences(seqs: Sequences, tags: DataFrame, condition: Column) -> Sequences:
+    """Keep the events of the sequences whose tag-table row satisfies ``condition``."""
+    chosen = tags.where(condition).select(*seqs.keys)
+    return Sequences(seqs.events.join(chosen, on=seqs.keys, how="left_semi"), seqs.keys)

@@ -363,3 +363,27 @@ def test_topic_sequence_match(spark, data_root):
         g = got[p]
         assert (g.seq_len, g.matched) == (len(names), want is not None)
         assert (g.s_from, g.s_to) == (want or (None, None))
+
+
+def test_split_keep_combine_pipeline(spark, data_root, users):
+    """Split at logouts, keep parts with a purchase, combine: the same users and events as pattern_combine."""
+    from pyspark.sql import functions as F
+
+    from reelhouse.operators import patterns as PT
+
+    seqs = SQ.entity_sequences(spark, data_root, "user")
+    # a logout is its own part: a part starts at a logout and right after one
+    prev = PT.neighbour(seqs.events.select(*seqs.keys, "pos", "name"), seqs.keys, "pos", ["name"], -1, "prev_")
+    marked = PT.Sequences(seqs.events.join(prev.select(*seqs.keys, "pos", "prev_name"), on=[*seqs.keys, "pos"]),
+                          seqs.keys)
+    parts = PT.split_where(marked, (F.col("name") == "logout") | (F.col("prev_name") == "logout"))
+    kept = PT.keep_parts(parts, F.max(F.col("name") == "purchase"))
+    events, summary = PT.combine(kept, [F.min("kafka_timestamp").alias("first_ts")])
+    want = {r.entity_id: (r.parts, r.events, r.first_ts) for r in SQ.pattern_combine(spark, data_root).collect()}
+    got = {r.entity_id: (r.parts, r.events, r.first_ts) for r in summary.collect()}
+    assert got == want
+    names = {}
+    for r in events.events.collect():
+        names.setdefault(r.entity_id, []).append((r.pos, r.name))
+    combined = {r.entity_id: list(r.names) for r in SQ.pattern_combine(spark, data_root).collect()}
+    assert {k: [n for _, n in sorted(v)] for k, v in names.items()} == combined
