@@ -205,3 +205,34 @@ SELECT entity_type, day, sum(n)::BIGINT AS messages, count(*)::BIGINT AS entitie
        arg_min(entity_id, (-n, entity_id)) AS busiest, max(n)::BIGINT AS busiest_messages
 FROM e GROUP BY ALL
 """
+
+
+def _routes_with_time_sql() -> str:
+    from reelhouse.plans.routing import ROUTE_ENTITIES_SQL
+
+    sql = ROUTE_ENTITIES_SQL.replace("SELECT i.rid, i.topic, i.kafka_partition, i.kafka_offset, m.entity_type,",
+                                     "SELECT i.rid, i.topic, i.kafka_partition, i.kafka_offset, i.kafka_timestamp, "
+                                     "m.entity_type,")
+    return sql.replace("SELECT topic, kafka_partition, kafka_offset, entity_type, id AS entity_id,",
+                       "SELECT topic, kafka_partition, kafka_offset, kafka_timestamp, entity_type, id AS entity_id,")
+
+
+KNOWN_ENTITIES_UPSERT_SQL = f"""
+WITH routes AS ({_routes_with_time_sql()}),
+b AS (
+  SELECT entity_type, entity_id, min(kafka_timestamp) AS f, max(kafka_timestamp) AS l, count(*) AS n,
+         list(DISTINCT topic) AS t,
+         arg_max(message_type, (kafka_timestamp, topic, kafka_partition, kafka_offset)) AS mt
+  FROM routes GROUP BY ALL
+), s AS (SELECT DISTINCT ON (entity_type, entity_id) * FROM known_entities)
+SELECT b.entity_type, b.entity_id,
+       CASE WHEN s.first_seen IS NULL OR b.f < s.first_seen THEN b.f ELSE s.first_seen END AS first_seen,
+       CASE WHEN s.last_seen IS NULL OR b.l > s.last_seen THEN b.l ELSE s.last_seen END AS last_seen,
+       (coalesce(s.message_count, 0) + b.n)::BIGINT AS message_count,
+       list_sort(list_distinct(coalesce(s.source_topics, []::VARCHAR[]) || b.t)) AS source_topics,
+       b.mt AS last_message_type
+FROM b LEFT JOIN s USING (entity_type, entity_id)
+UNION ALL
+SELECT * FROM known_entities k
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.entity_type = k.entity_type AND b.entity_id = k.entity_id)
+"""

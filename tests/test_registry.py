@@ -18,3 +18,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, data_root, job, sql):
     assert_same(job(spark, data_root), data_root, sql)
+
+
+def test_known_entities_upsert_matches_sql(spark, data_root):
+    assert_same(registry.known_entities_upsert(spark, data_root), data_root, registry.KNOWN_ENTITIES_UPSERT_SQL)
