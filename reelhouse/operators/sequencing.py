@@ -38,7 +38,7 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _count_at_most(bounds: Column, key: Column) -> Column:
+def range_of(bounds: Column, key: Column) -> Column:
     """How many elements of the sorted array ``bounds`` are <= ``key`` (binary search)."""
     def step(acc, _):
         mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
@@ -83,7 +83,7 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list[str], pos_c
     order = F.struct(*[F.col(c) for c in order_cols])
     bounds = range_bounds(df, group_cols, order_cols, target)
     ranged = df.join(bounds, on=group_cols, how="left")
-    ranged = ranged.withColumn("_rng", _count_at_most(F.col("_bounds"), order)).drop("_bounds")
+    ranged = ranged.withColumn("_rng", range_of(F.col("_bounds"), order)).drop("_bounds")
     local = Window.partitionBy(*group_cols, "_rng").orderBy(*order_cols)
     ranged = ranged.withColumn("_local", F.row_number().over(local) - 1)
     seg = ranged.groupBy(*group_cols, "_rng").agg(F.count(F.lit(1)).alias("_cnt"))

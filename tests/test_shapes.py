@@ -78,7 +78,7 @@ def test_entity_state_chunked_fold_equals_single_pass(spark, data_root):
 
     kept = latest_entity(read_table(spark, data_root, "entity_records").where(F.col("entity_type") == "customer"))
     small = {r.entity_id: json.loads(r.state) for r in
-             folds.merge_patch_state(kept, ["entity_type", "entity_id"], ENTITY_ORDER, block=2).collect()}
+             folds.merge_patch_state(kept, ["entity_type", "entity_id"], ENTITY_ORDER, range_rows=2).collect()}
     big = {r.entity_id: json.loads(r.state) for r in
            folds.merge_patch_state(kept, ["entity_type", "entity_id"], ENTITY_ORDER).collect()}
     assert small == big
@@ -150,3 +150,13 @@ def test_state_last_per_topic(spark, data_root):
             if isinstance(last_json.get(topic), dict):
                 _merge(state, json.loads(json.dumps(last_json[topic])))
         assert got[eid] == state, eid
+
+
+def test_entity_diff_with_many_ranges(spark, data_root):
+    """Diffs are the same when every history longer than 3 events is cut into ranges."""
+    spark.conf.set("reelhouse.positions.rangeRows", "3")
+    try:
+        test_entity_diff_matches_sequential(spark, data_root)
+        test_entity_state_matches_sequential_fold(spark, data_root)
+    finally:
+        spark.conf.unset("reelhouse.positions.rangeRows")
