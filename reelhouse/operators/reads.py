@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.sequencing import group_sizes, positions
 
 
 def _ts(value) -> Column:
@@ -87,12 +86,16 @@ def keyset_page(df: DataFrame, order_cols: list[str], limit: int, cursor: tuple
 
 
 def last_n(df: DataFrame, group_cols: list[str], order_cols: list[str], n: int, pos_col: str = "pos") -> DataFrame:
-    """The last ``n`` rows of each group in order, numbered from 1 = oldest kept."""
-    ranked = group_sizes(positions(df, group_cols, order_cols, "_p"), group_cols, "_n")
-    first_kept = F.greatest(F.col("_n") - F.lit(n), F.lit(0))
-    return (ranked.where(F.col("_p") >= first_kept)
-            .withColumn(pos_col, (F.col("_p") - first_kept + 1).cast("int"))
-            .drop("_p", "_n"))
+    """The last ``n`` rows of each group in order, numbered from 1 = oldest kept.
+
+    A newest-first ``row_number`` with a literal limit lets Catalyst keep at
+    most ``n`` rows per group in every task before the shuffle, so a hot group
+    sends only ``n`` rows per task; numbering then runs on those few rows.
+    """
+    newest = Window.partitionBy(*group_cols).orderBy(*[F.col(c).desc() for c in order_cols])
+    tail = df.withColumn("_back", F.row_number().over(newest)).where(F.col("_back") <= n)
+    kept = F.count(F.lit(1)).over(Window.partitionBy(*group_cols))
+    return tail.withColumn(pos_col, (kept - F.col("_back") + 1).cast("int")).drop("_back")
 
 
 def tail_candidates(df: DataFrame, n: int, partitions: int) -> DataFrame:

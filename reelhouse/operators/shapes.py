@@ -6,11 +6,11 @@ or a bounded selection by position, so a hot entity never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.instants import millis_between
-from reelhouse.operators.sequencing import group_sizes, neighbour, positions
+from reelhouse.operators.sequencing import neighbour, positions
 
 
 def _order_struct(cols: list[str]) -> Column:
@@ -54,12 +54,12 @@ def portrait(kept: DataFrame, group_cols: list[str], order_cols: list[str], newe
         F.min("lo")["kafka_timestamp"].alias("first_seen"),
         F.max("hi")["kafka_timestamp"].alias("last_seen"),
         F.map_from_entries(F.collect_list(F.struct("topic", "n"))).alias("per_topic"))
-    ranked = group_sizes(positions(kept, group_cols, order_cols, "_p"), group_cols, "_n")
-    tail = ranked.where(F.col("_p") >= F.col("_n") - newest)
+    latest = Window.partitionBy(*group_cols).orderBy(*[F.col(c).desc() for c in order_cols])
+    tail = kept.withColumn("_back", F.row_number().over(latest)).where(F.col("_back") <= newest)
     item = F.struct(F.col("topic"), F.col("kafka_partition"), F.col("kafka_offset"), F.col("kafka_timestamp"),
                     F.col("message_type"))
     last = tail.groupBy(*group_cols).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("_p").alias("p"), item.alias("e"))), asc=False).alias("_l"))
+        F.sort_array(F.collect_list(F.struct(F.col("_back").alias("b"), item.alias("e")))).alias("_l"))
     last = last.select(*group_cols, F.transform("_l", lambda x: x["e"]).alias("last3"))
     return summary.join(last, on=group_cols)
 
