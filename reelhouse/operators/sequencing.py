@@ -67,9 +67,9 @@ def range_bounds(df: DataFrame, group_cols: list[str], order_cols: list[str], ra
     pick = F.pmod(F.xxhash64(*group_cols, *order_cols), F.lit(scale)) < F.lit(keep_below)
     sample = df.where(pick).select(*group_cols, order.alias("_k"))
     every = SAMPLES_PER_RANGE
-    bounds = sample.groupBy(*group_cols).agg(
-        F.filter(F.sort_array(F.collect_list("_k")), lambda x, i: F.pmod(i, F.lit(every)) == every - 1).alias("_bounds"))
-    return bounds.where(F.size("_bounds") > 0)
+    ranked = sample.withColumn("_i", F.row_number().over(Window.partitionBy(*group_cols).orderBy("_k")))
+    picked = ranked.where(F.pmod(F.col("_i"), F.lit(every)) == 0)
+    return picked.groupBy(*group_cols).agg(F.sort_array(F.collect_list("_k")).alias("_bounds"))
 
 
 def positions(df: DataFrame, group_cols: list[str], order_cols: list[str], pos_col: str = "pos",
