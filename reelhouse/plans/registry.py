@@ -236,3 +236,31 @@ UNION ALL
 SELECT * FROM known_entities k
 WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.entity_type = k.entity_type AND b.entity_id = k.entity_id)
 """
+
+
+def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition: ranges of offsets missing between stored offsets, to find lost deliveries.
+
+    Distinct stored offsets are ranked per (topic, partition) and each is
+    joined to the next one; a difference above one is a gap.
+    """
+    from reelhouse.operators.sequencing import neighbour, positions
+
+    session.configure(spark)
+    offsets = _raw(spark, root).select("topic", "kafka_partition", "kafka_offset").distinct()
+    ranked = positions(offsets, ["topic", "kafka_partition"], ["kafka_offset"], "_p")
+    nxt = neighbour(ranked, ["topic", "kafka_partition"], "_p", ["kafka_offset"], 1, "next_")
+    gaps = nxt.where(F.col("next_kafka_offset") - F.col("kafka_offset") > 1)
+    return gaps.select("topic", "kafka_partition", (F.col("kafka_offset") + 1).alias("gap_from"),
+                       F.col("next_kafka_offset").alias("gap_to"),
+                       (F.col("next_kafka_offset") - F.col("kafka_offset") - 1).alias("missing"))
+
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM topic_records),
+n AS (
+  SELECT *, lead(kafka_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) AS nxt FROM o
+)
+SELECT topic, kafka_partition, kafka_offset + 1 AS gap_from, nxt AS gap_to, nxt - kafka_offset - 1 AS missing
+FROM n WHERE nxt - kafka_offset > 1
+"""

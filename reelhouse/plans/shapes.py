@@ -209,3 +209,43 @@ SELECT *, (epoch_us(paid_at) - epoch_us(created_at)) / 3600000000.0 AS hours_to_
           (epoch_us(delivered_at) - epoch_us(created_at)) / 3600000000.0 AS hours_to_deliver
 FROM a
 """
+
+
+SESSION_GAP_MS = 30 * 60 * 1000
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: sessions cut where the pause to the previous event exceeds thirty minutes.
+
+    Session numbers are a running count of session starts along each user's
+    history (block scans), so a busy user is never gathered into one task.
+    """
+    from reelhouse.operators.sequencing import neighbour, running_count
+
+    kept = _kept(spark, root, "user", ["entity_type", "entity_id", "topic", "kafka_partition", "kafka_offset",
+                                       "kafka_timestamp", "recorded_at", "message_type"])
+    gaps = shapes.event_gaps(kept, ENTITY, ENTITY_ORDER)
+    prev = neighbour(gaps, ENTITY, "pos", ["gap_ms"], -1, "prev_")
+    starts = F.col("prev_gap_ms").isNull() | (F.col("prev_gap_ms") > SESSION_GAP_MS)
+    numbered = running_count(prev, ENTITY, "pos", starts, "session")
+    return numbered.groupBy("entity_id", "session").agg(
+        F.min("kafka_timestamp").alias("started_at"), F.max("kafka_timestamp").alias("ended_at"),
+        F.count(F.lit(1)).alias("events"), F.min("pos").alias("first_pos"))
+
+
+USER_SESSIONS_SQL = "WITH " + _KEPT_SQL.format(etype="user") + """,
+g AS (
+  SELECT entity_id, kafka_timestamp,
+         row_number() OVER w AS pos,
+         epoch_us(kafka_timestamp) - epoch_us(lag(kafka_timestamp) OVER w) AS gap_us
+  FROM kept
+  WINDOW w AS (PARTITION BY entity_id ORDER BY kafka_timestamp, recorded_at, topic, kafka_partition, kafka_offset)
+), s AS (
+  SELECT *, sum(CASE WHEN gap_us IS NULL OR gap_us // 1000 > 1800000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY entity_id ORDER BY pos ROWS UNBOUNDED PRECEDING) AS session
+  FROM g
+)
+SELECT entity_id, session, min(kafka_timestamp) AS started_at, max(kafka_timestamp) AS ended_at,
+       count(*) AS events, min(pos) AS first_pos
+FROM s GROUP BY entity_id, session
+"""

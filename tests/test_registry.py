@@ -22,3 +22,7 @@ def test_matches_sql(spark, data_root, job, sql):
 
 def test_known_entities_upsert_matches_sql(spark, data_root):
     assert_same(registry.known_entities_upsert(spark, data_root), data_root, registry.KNOWN_ENTITIES_UPSERT_SQL)
+
+
+def test_offset_gaps_matches_sql(spark, data_root):
+    assert_same(registry.offset_gaps(spark, data_root), data_root, registry.OFFSET_GAPS_SQL)

@@ -160,3 +160,7 @@ def test_entity_diff_with_many_ranges(spark, data_root):
         test_entity_state_matches_sequential_fold(spark, data_root)
     finally:
         spark.conf.unset("reelhouse.positions.rangeRows")
+
+
+def test_user_sessions_matches_sql(spark, data_root):
+    assert_same(shapes.user_sessions(spark, data_root), data_root, shapes.USER_SESSIONS_SQL)
