@@ -171,3 +171,68 @@ def element(spec: str, tag: str | None = None) -> Element:
     if body.startswith("("):
         return Element(names=tuple(x.strip() for x in body[1:-1].split("|")), lo=lo, hi=hi, tag=tag)
     return Element(names=(body.strip(),), lo=lo, hi=hi, tag=tag)
+
+
+def match_first_where(seqs: Sequences, pattern: ElementPattern, condition, block: int = BLOCK) -> DataFrame:
+    """First start where ``pattern`` matches and ``condition`` holds on its tags.
+
+    For each start only the pattern's own match at that start is checked; if
+    it is missing or fails ``condition``, the next start is tried.  Every
+    candidate start is one row: an anchored regex on its block's string gives
+    the tag spans, and the timestamps at tag boundaries come from an
+    equi-join on (sequence, position).  ``condition(tags)`` receives, per
+    element tag, a dict with ``from``, ``to``, ``first_ts`` and ``last_ts``
+    Columns and returns a boolean Column.
+
+    Rows: keys, seq_len, matched, match_from, match_to and ``<tag>_from`` /
+    ``<tag>_to`` per tag.
+    """
+    k = seqs.keys
+    L = pattern.max_length
+    lengths = seqs.lengths()
+    ev = seqs.events.select(*k, "pos", pattern.symbol(F.col("name")).alias("sym"))
+    first_blk = F.greatest(F.floor((F.col("pos") - F.lit(L)) / F.lit(block)), F.lit(0)).cast("bigint")
+    own_blk = F.floor(F.col("pos") / F.lit(block)).cast("bigint")
+    blocks = ev.withColumn("blk", F.explode(F.sequence(first_blk, own_blk))).groupBy(*k, "blk").agg(
+        F.concat_ws("", F.transform(F.array_sort(F.collect_list(F.struct("pos", "sym"))), lambda x: x["sym"])).alias("s"))
+    blocks = blocks.join(lengths, on=k)
+    reaches_end = (F.col("blk") + 1) * F.lit(block) + F.lit(L) >= F.col("seq_len")
+    blocks = blocks.withColumn("s", F.when(reaches_end, F.col("s")).otherwise(F.concat(F.col("s"), F.lit(SENTINEL))))
+    own = F.least(F.lit(block), F.col("seq_len") - F.col("blk") * F.lit(block))
+    cands = blocks.select(*k, "blk", "s", "seq_len", F.explode(F.sequence(F.lit(0), own - 1)).alias("off"))
+    if pattern.at_start:
+        cands = cands.where((F.col("blk") == 0) & (F.col("off") == 0))
+    body = pattern.regex()
+    anchored = body if body.startswith("^") else "^" + body
+    rest = F.expr("substring(s, off + 1)")
+    cands = cands.withColumn("_rest", rest).where(F.col("_rest").rlike(anchored))
+    n_el = len(pattern.elements)
+    lens = [F.length(F.regexp_extract(F.col("_rest"), anchored, i + 1)) for i in range(n_el)]
+    cands = cands.select(*k, "seq_len", (F.col("blk") * F.lit(block) + F.col("off")).alias("start"),
+                         F.array(*lens).alias("lens"))
+    offs, acc = [], F.col("start")
+    for i in range(n_el):
+        offs.append(acc)
+        acc = acc + F.col("lens")[i]
+    tags = {}
+    ts = seqs.events.select(*[F.col(c).alias(f"_t_{c}") for c in k], F.col("pos").alias("_t_pos"),
+                            F.col("kafka_timestamp").alias("_t_ts"))
+    for i, tag, _ in pattern.tag_names():
+        lo, hi = offs[i], offs[i] + F.col("lens")[i]
+        t = tag.lower()
+        cands = cands.withColumn(f"{t}_from", lo.cast("int")).withColumn(f"{t}_to", hi.cast("int"))
+        for edge, at in (("first_ts", F.col(f"{t}_from")), ("last_ts", F.col(f"{t}_to") - 1)):
+            cond = [cands[c] == ts[f"_t_{c}"] for c in k] + [at == ts["_t_pos"]]
+            cands = cands.join(ts, on=cond, how="left").drop(*[f"_t_{c}" for c in k], "_t_pos") \
+                .withColumnRenamed("_t_ts", f"{t}_{edge}")
+        tags[tag] = {"from": F.col(f"{t}_from"), "to": F.col(f"{t}_to"), "first_ts": F.col(f"{t}_first_ts"),
+                     "last_ts": F.col(f"{t}_last_ts")}
+    ok = cands.where(F.coalesce(condition(tags), F.lit(False)))
+    tag_cols = [f"{t.lower()}_{e}" for _, t, _ in pattern.tag_names() for e in ("from", "to")]
+    best = ok.groupBy(*k).agg(F.min(F.struct("start", "lens", *tag_cols)).alias("m"))
+    out = lengths.join(best, on=k, how="left")
+    return out.select(*k, "seq_len", F.col("m").isNotNull().alias("matched"),
+                      F.col("m.start").cast("int").alias("match_from"),
+                      (F.col("m.start") + F.aggregate(F.col("m.lens"), F.lit(0), lambda a, x: a + x)).cast("int")
+                      .alias("match_to"),
+                      *[F.col(f"m.{c}").alias(c) for c in tag_cols])

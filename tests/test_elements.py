@@ -84,3 +84,48 @@ def test_short_forms():
     assert element("(a|b){2,3}", "X") == Element(names=("a", "b"), lo=2, hi=3, tag="X")
     assert element("(^a)?") == Element(excluded=("a",), lo=0, hi=1)
     assert element("*{,4}") == Element(wildcard=True, lo=0, hi=4)
+
+
+def test_match_first_where_tries_later_starts(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from reelhouse.operators.elements import match_first_where
+
+    rnd = random.Random(4)
+    rows = []
+    t0 = dt.datetime(2026, 1, 1)
+    for s in range(15):
+        n = 300 if s == 0 else rnd.randint(0, 30)
+        t = t0
+        for i in range(n):
+            t = t + dt.timedelta(minutes=rnd.choice([1, 2, 5, 40]))
+            rows.append((f"s{s}", i, rnd.choice("abcx"), t))
+    seqs = Sequences(spark.createDataFrame(rows, "sid string, pos int, name string, kafka_timestamp timestamp"), ["sid"])
+    pat = ElementPattern([element("a", "A"), element("*{0,4}", "G"), element("(b|c)", "C")])
+    limit = dt.timedelta(minutes=30)
+
+    def cond(tags):
+        return (F.unix_micros(tags["C"]["first_ts"]) - F.unix_micros(tags["A"]["first_ts"])) <= 30 * 60 * 1_000_000
+
+    got = {r.sid: r for r in match_first_where(seqs, pat, cond, block=32).collect()}
+    by = {}
+    for sid, i, nm, ts in rows:
+        by.setdefault(sid, []).append((nm, ts))
+    for sid, ev in by.items():
+        names = [e[0] for e in ev]
+        want = None
+        for s in range(len(names)):
+            spans = []
+            end = _match_at(names, pat.elements, 0, s, spans)
+            if end is None:
+                continue
+            if ev[spans[2][0]][1] - ev[spans[0][0]][1] <= limit:
+                want = (s, end, spans)
+                break
+        g = got[sid]
+        assert g.matched == (want is not None), sid
+        if want:
+            assert (g.match_from, g.match_to) == want[:2]
+            assert [(g.a_from, g.a_to), (g.g_from, g.g_to), (g.c_from, g.c_to)] == want[2]
