@@ -24,10 +24,15 @@ def _kept(spark: SparkSession, root: str, entity_type: str, with_value: bool = F
     return latest_entity(df.select(*_COLS, *(["kafka_value"] if with_value else [])))
 
 
-def entity_sequences(spark: SparkSession, root: str, entity_type: str, with_value: bool = False) -> PT.Sequences:
-    """Deduplicated entity histories in entity order, event name = message label."""
+def entity_sequences(spark: SparkSession, root: str, entity_type: str, with_value: bool = False,
+                     materialize: bool = True) -> PT.Sequences:
+    """Deduplicated entity histories in entity order, event name = message label.
+
+    ``materialize`` checkpoints the ranked events for jobs that read them in
+    several branches; a job that reads them once skips the write.
+    """
     return PT.Sequences.build(_kept(spark, root, entity_type, with_value), ENTITY, ENTITY_ORDER,
-                              F.col("message_type"))
+                              F.col("message_type"), materialize=materialize)
 
 
 def _device_alert_reboot(spark: SparkSession, root: str, with_value: bool = False):
@@ -216,7 +221,7 @@ def clean_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _user_tree(spark: SparkSession, root: str, only_with: str | None) -> DataFrame:
-    seqs = entity_sequences(spark, root, "user")
+    seqs = entity_sequences(spark, root, "user", materialize=only_with is not None)
     paths = PT.first_names(seqs, 8)
     if only_with is not None:
         having = seqs.events.where(F.col("name") == only_with).select(*ENTITY).distinct()
