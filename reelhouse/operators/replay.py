@@ -63,7 +63,7 @@ def provenance_headers(replay_id: str, replayed_at) -> Column:
 
 def with_replay_positions(df: DataFrame, order_cols: list[str], pos_col: str = "_rpos") -> DataFrame:
     """Rank the whole replay (one sequence) in replay order."""
-    return positions(df.withColumn("_replay", F.lit(0)), ["_replay"], order_cols, pos_col)
+    return positions(df, [], order_cols, pos_col)
 
 
 def send_schedule(df: DataFrame, order_cols: list[str], speed: float, out_col: str = "emit_offset_ms") -> DataFrame:
@@ -73,12 +73,12 @@ def send_schedule(df: DataFrame, order_cols: list[str], speed: float, out_col: s
     the offset is the running sum of delays (0 for the first message).
     """
     ranked = with_replay_positions(df, order_cols)
-    prev = neighbour(ranked, ["_replay"], "_rpos", ["kafka_timestamp"], -1, "_prev_")
+    prev = neighbour(ranked, [], "_rpos", ["kafka_timestamp"], -1, "_prev_")
     gap = F.unix_millis("kafka_timestamp") - F.unix_millis("_prev_kafka_timestamp")
     delay = F.when(gap > 0, F.floor(gap / F.lit(float(speed)))).otherwise(F.lit(0)).cast("bigint")
-    out = running_sum(prev.withColumn("_delay", F.coalesce(delay, F.lit(0).cast("bigint"))), ["_replay"], "_rpos",
+    out = running_sum(prev.withColumn("_delay", F.coalesce(delay, F.lit(0).cast("bigint"))), [], "_rpos",
                       F.col("_delay"), out_col)
-    return out.drop("_delay", "_prev_kafka_timestamp", "_replay", "_rpos")
+    return out.drop("_delay", "_prev_kafka_timestamp", "_rpos")
 
 
 def edited_gaps(df: DataFrame, order_cols: list[str], select: Column, edit: Column) -> DataFrame:
@@ -87,12 +87,12 @@ def edited_gaps(df: DataFrame, order_cols: list[str], select: Column, edit: Colu
     ``select`` and ``edit`` are expressions over the column ``gap_ms``.
     """
     ranked = with_replay_positions(df, order_cols)
-    prev = neighbour(ranked, ["_replay"], "_rpos", ["kafka_timestamp"], -1, "_prev_")
+    prev = neighbour(ranked, [], "_rpos", ["kafka_timestamp"], -1, "_prev_")
     gap = F.coalesce(F.unix_millis("kafka_timestamp") - F.unix_millis("_prev_kafka_timestamp"), F.lit(0))
     g = prev.withColumn("gap_ms", gap.cast("bigint"))
     g = g.withColumn("edited_gap_ms", F.when(select, edit).otherwise(F.col("gap_ms")).cast("bigint"))
-    out = running_sum(g, ["_replay"], "_rpos", F.col("edited_gap_ms"), "emit_offset_ms")
-    return out.drop("_prev_kafka_timestamp", "_replay", "_rpos")
+    out = running_sum(g, [], "_rpos", F.col("edited_gap_ms"), "emit_offset_ms")
+    return out.drop("_prev_kafka_timestamp", "_rpos")
 
 
 def first_in_order(df: DataFrame, order_cols: list[str], col: str = "kafka_timestamp") -> Column:
@@ -171,7 +171,7 @@ def edit_gap_rules(df: DataFrame, order_cols: list[str], rules: list[GapRule]) -
             flagged = flagged.withColumn(f"_after{i}", F.coalesce(r.after, F.lit(False)))
     ranked = with_replay_positions(flagged, order_cols)
     prev_cols = ["kafka_timestamp"] + [f"_after{i}" for i, r in enumerate(rules) if r.after is not None]
-    prev = neighbour(ranked, ["_replay"], "_rpos", prev_cols, -1, "_prev_")
+    prev = neighbour(ranked, [], "_rpos", prev_cols, -1, "_prev_")
     gap = F.coalesce(F.unix_millis("kafka_timestamp") - F.unix_millis("_prev_kafka_timestamp"), F.lit(0))
     g = prev.withColumn("gap_ms", gap.cast("bigint"))
     edited = F.col("gap_ms")
@@ -189,6 +189,6 @@ def edit_gap_rules(df: DataFrame, order_cols: list[str], rules: list[GapRule]) -
             sel = sel & (F.col("gap_ms") <= r.max_ms)
         edited = F.when(sel, r.op.apply(F.col("gap_ms"))).otherwise(edited)
     g = g.withColumn("edited_gap_ms", edited.cast("bigint"))
-    out = running_sum(g, ["_replay"], "_rpos", F.col("edited_gap_ms"), "emit_offset_ms")
-    drop = [c for c in out.columns if c.startswith(("_prev_", "_after"))] + ["_replay", "_rpos"]
+    out = running_sum(g, [], "_rpos", F.col("edited_gap_ms"), "emit_offset_ms")
+    drop = [c for c in out.columns if c.startswith(("_prev_", "_after"))] + ["_rpos"]
     return out.drop(*drop)

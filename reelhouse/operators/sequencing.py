@@ -67,7 +67,8 @@ def range_bounds(df: DataFrame, group_cols: list[str], order_cols: list[str], ra
     pick = F.pmod(F.xxhash64(*group_cols, *order_cols), F.lit(scale)) < F.lit(keep_below)
     sample = df.where(pick).select(*group_cols, order.alias("_k"))
     every = SAMPLES_PER_RANGE
-    ranked = sample.withColumn("_i", F.row_number().over(Window.partitionBy(*group_cols).orderBy("_k")))
+    by_key = Window.partitionBy(*group_cols).orderBy("_k") if group_cols else Window.orderBy("_k")
+    ranked = sample.withColumn("_i", F.row_number().over(by_key))
     picked = ranked.where(F.pmod(F.col("_i"), F.lit(every)) == 0)
     return picked.groupBy(*group_cols).agg(F.sort_array(F.collect_list("_k")).alias("_bounds"))
 
@@ -82,18 +83,28 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list[str], pos_c
     target = range_rows or int(df.sparkSession.conf.get("reelhouse.positions.rangeRows", str(RANGE_ROWS)))
     order = F.struct(*[F.col(c) for c in order_cols])
     bounds = range_bounds(df, group_cols, order_cols, target)
-    ranged = df.join(bounds, on=group_cols, how="left")
-    ranged = ranged.withColumn("_rng", range_of(F.col("_bounds"), order)).drop("_bounds")
+    if group_cols:
+        ranged = df.join(bounds, on=group_cols, how="left")
+        ranged = ranged.withColumn("_rng", range_of(F.col("_bounds"), order)).drop("_bounds")
+    else:
+        # one ordering over the whole frame: its boundary array is a scalar subquery
+        ranged = df.withColumn("_bounds", bounds.select("_bounds").scalar())
+        ranged = ranged.withColumn("_rng", range_of(F.col("_bounds"), order)).drop("_bounds")
     local = Window.partitionBy(*group_cols, "_rng").orderBy(*order_cols)
     ranged = ranged.withColumn("_local", F.row_number().over(local) - 1)
     seg = ranged.groupBy(*group_cols, "_rng").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*group_cols).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    before = (Window.partitionBy(*group_cols) if group_cols else Window).orderBy("_rng").rowsBetween(
+        Window.unboundedPreceding, -1)
     seg = seg.select(*group_cols, "_rng", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_base"))
     out = ranged.join(seg, on=[*group_cols, "_rng"])
     return (out.withColumn(pos_col, (F.col("_base") + F.col("_local") + F.lit(start)).cast("bigint"))
             .drop("_rng", "_local", "_base"))
 
 
+def _by(group_cols: list[str]):
+    return Window.partitionBy(*group_cols) if group_cols else Window
+
+
 def _blocked(df: DataFrame, pos_col: str, block: int) -> DataFrame:
     return df.withColumn("_blk", F.floor(F.col(pos_col) / F.lit(block)).cast("bigint"))
 
@@ -105,7 +116,7 @@ def next_position(df: DataFrame, group_cols: list[str], pos_col: str, target: Co
     inside = Window.partitionBy(*group_cols, "_blk").orderBy(pos_col).rowsBetween(1, Window.unboundedFollowing)
     d = d.withColumn("_in", F.min("_tgt").over(inside))
     carry = d.groupBy(*group_cols, "_blk").agg(F.min("_tgt").alias("_first"))
-    later = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(1, Window.unboundedFollowing)
+    later = _by(group_cols).orderBy("_blk").rowsBetween(1, Window.unboundedFollowing)
     carry = carry.select(*group_cols, "_blk", F.min("_first").over(later).alias("_after"))
     d = d.join(carry, on=[*group_cols, "_blk"], how="left")
     return d.withColumn(out_col, F.coalesce("_in", "_after")).drop("_blk", "_tgt", "_in", "_after")
@@ -118,7 +129,7 @@ def previous_position(df: DataFrame, group_cols: list[str], pos_col: str, target
     inside = Window.partitionBy(*group_cols, "_blk").orderBy(pos_col).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_in", F.max("_tgt").over(inside))
     carry = d.groupBy(*group_cols, "_blk").agg(F.max("_tgt").alias("_last"))
-    earlier = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _by(group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = carry.select(*group_cols, "_blk", F.max("_last").over(earlier).alias("_before"))
     d = d.join(carry, on=[*group_cols, "_blk"], how="left")
     return d.withColumn(out_col, F.coalesce("_in", "_before")).drop("_blk", "_tgt", "_in", "_before")
@@ -132,7 +143,7 @@ def running_count(df: DataFrame, group_cols: list[str], pos_col: str, target: Co
     inside = Window.partitionBy(*group_cols, "_blk").orderBy(pos_col).rowsBetween(Window.unboundedPreceding, end)
     d = d.withColumn("_in", F.coalesce(F.sum("_ind").over(inside), F.lit(0)))
     carry = d.groupBy(*group_cols, "_blk").agg(F.sum("_ind").alias("_cnt"))
-    earlier = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _by(group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = carry.select(*group_cols, "_blk", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_base"))
     d = d.join(carry, on=[*group_cols, "_blk"], how="left")
     return d.withColumn(out_col, (F.col("_base") + F.col("_in")).cast("bigint")).drop("_blk", "_ind", "_in", "_base")
@@ -166,7 +177,7 @@ def running_sum(df: DataFrame, group_cols: list[str], pos_col: str, value: Colum
     inside = Window.partitionBy(*group_cols, "_blk").orderBy(pos_col).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_in", F.sum("_val").over(inside))
     carry = d.groupBy(*group_cols, "_blk").agg(F.sum("_val").alias("_tot"))
-    earlier = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _by(group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = carry.select(*group_cols, "_blk", F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_base"))
     d = d.join(carry, on=[*group_cols, "_blk"], how="left")
     return d.withColumn(out_col, (F.col("_base") + F.col("_in")).cast("bigint")).drop("_blk", "_val", "_in", "_base")
