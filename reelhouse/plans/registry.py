@@ -264,3 +264,49 @@ n AS (
 SELECT topic, kafka_partition, kafka_offset + 1 AS gap_from, nxt AS gap_to, nxt - kafka_offset - 1 AS missing
 FROM n WHERE nxt - kafka_offset > 1
 """
+
+
+def registry_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity: the registry's count and times against the deduplicated entity table.
+
+    status is 'not_registered' (rows but no registry entry), 'no_records'
+    (registry entry but no rows), 'count_differs' or 'ok'.  One aggregation of
+    the entity table and one full outer join with the registry.
+    """
+    from reelhouse.operators.dedup import latest_entity
+
+    session.configure(spark)
+    kept = latest_entity(_entity(spark, root).select("entity_type", "entity_id", "topic", "kafka_partition",
+                                                     "kafka_offset", "recorded_at"))
+    actual = kept.groupBy("entity_type", "entity_id").agg(
+        F.count(F.lit(1)).alias("actual_count"), F.max("recorded_at").alias("actual_last_recorded"))
+    reg_df = read_table(spark, root, "known_entities").dropDuplicates(["entity_type", "entity_id"]).select(
+        "entity_type", "entity_id", F.col("message_count").alias("registry_count"),
+        F.col("last_seen").alias("registry_last_seen"))
+    both = actual.join(reg_df, on=["entity_type", "entity_id"], how="full")
+    status = (F.when(F.col("registry_count").isNull(), F.lit("not_registered"))
+              .when(F.col("actual_count").isNull(), F.lit("no_records"))
+              .when(F.col("registry_count") != F.col("actual_count"), F.lit("count_differs"))
+              .otherwise(F.lit("ok")))
+    return both.select("entity_type", "entity_id", "registry_count", "actual_count", "registry_last_seen",
+                       "actual_last_recorded", status.alias("status"))
+
+
+REGISTRY_DRIFT_SQL = """
+WITH kept AS (
+  SELECT * FROM entity_records
+  QUALIFY row_number() OVER (PARTITION BY entity_type, entity_id, topic, kafka_partition, kafka_offset
+                             ORDER BY recorded_at DESC) = 1
+), a AS (
+  SELECT entity_type, entity_id, count(*)::BIGINT AS actual_count, max(recorded_at) AS actual_last_recorded
+  FROM kept GROUP BY ALL
+), r AS (
+  SELECT DISTINCT ON (entity_type, entity_id) entity_type, entity_id, message_count AS registry_count,
+         last_seen AS registry_last_seen FROM known_entities
+)
+SELECT coalesce(a.entity_type, r.entity_type) AS entity_type, coalesce(a.entity_id, r.entity_id) AS entity_id,
+       r.registry_count, a.actual_count, r.registry_last_seen, a.actual_last_recorded,
+       CASE WHEN r.registry_count IS NULL THEN 'not_registered' WHEN a.actual_count IS NULL THEN 'no_records'
+            WHEN r.registry_count <> a.actual_count THEN 'count_differs' ELSE 'ok' END AS status
+FROM a FULL OUTER JOIN r ON a.entity_type = r.entity_type AND a.entity_id = r.entity_id
+"""

@@ -26,3 +26,7 @@ def test_known_entities_upsert_matches_sql(spark, data_root):
 
 def test_offset_gaps_matches_sql(spark, data_root):
     assert_same(registry.offset_gaps(spark, data_root), data_root, registry.OFFSET_GAPS_SQL)
+
+
+def test_registry_drift_matches_sql(spark, data_root):
+    assert_same(registry.registry_drift(spark, data_root), data_root, registry.REGISTRY_DRIFT_SQL)
