@@ -31,7 +31,7 @@ SIZES = (2, 3, 4)
 DIMENSIONS = 16
 
 # Texts of each language that the model is fitted on, and the longest that is taken, in bytes.
-PER_LANGUAGE = 1500
+PER_LANGUAGE = 700
 LONGEST = 50_000
 
 UNKNOWN = "und"
@@ -49,10 +49,18 @@ def subwords(data: np.ndarray, size: int) -> np.ndarray:
     return (code * np.uint32(0x9E3779B1)) >> np.uint32(16)
 
 
-def _average(text: str) -> np.ndarray:
+def _average(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a text and their shares of its subwords."""
     data = np.frombuffer(text.encode(), np.uint8)
-    counts = sum(np.bincount(subwords(data, size), minlength=BUCKETS) for size in SIZES)
-    return (counts / max(1, counts.sum())).astype(np.float32)
+    buckets, counts = np.unique(np.concatenate([subwords(data, size) for size in SIZES]), return_counts=True)
+    return buckets, (counts / max(1, counts.sum())).astype(np.float32)
+
+
+def _dense(averages: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    out = np.zeros((len(averages), BUCKETS), np.float32)
+    for row, (buckets, shares) in zip(out, averages, strict=True):
+        row[buckets] = shares
+    return out
 
 
 @dataclass
@@ -93,7 +101,7 @@ def fit(samples: list[tuple[str, str]], epochs: int = 12, rate: float = 60.0) ->
     languages = sorted({lang for _, lang in samples})
     random = np.random.default_rng(1)
     samples = [samples[k] for k in random.permutation(len(samples))]
-    x = np.stack([_average(text) for text, _ in samples])
+    x = [_average(text) for text, _ in samples]
     y = np.eye(len(languages), dtype=np.float32)[[languages.index(lang) for _, lang in samples]]
     aside = np.arange(len(samples)) % 5 == 4
     learn = np.flatnonzero(~aside)
@@ -102,14 +110,15 @@ def fit(samples: list[tuple[str, str]], epochs: int = 12, rate: float = 60.0) ->
     bias = np.zeros(len(languages), np.float32)
     for epoch in range(epochs):
         for rows in np.array_split(random.permutation(learn), max(1, len(learn) // 32)):
-            hidden = x[rows] @ embedding
+            some = _dense([x[k] for k in rows])
+            hidden = some @ embedding
             error = (_softmax(hidden @ weights + bias) - y[rows]) / len(rows)
             step = rate * (1 - epoch / epochs)
-            embedding -= step * (x[rows].T @ (error @ weights.T))
+            embedding -= step * (some.T @ (error @ weights.T))
             weights -= step / 50 * (hidden.T @ error)
             bias -= step / 500 * error.sum(axis=0)
     held = np.flatnonzero(aside) if aside.any() else learn
-    scores = x[held] @ embedding @ weights + bias
+    scores = np.stack([(shares @ embedding[buckets]) @ weights + bias for buckets, shares in (x[k] for k in held)])
     truth = y[held].astype(bool)
     heat = min(np.geomspace(0.1, 10, 41), key=lambda t: -np.log(_softmax(scores / t)[truth] + 1e-12).mean())
     best = _softmax(scores / heat).max(axis=1)
