@@ -37,8 +37,8 @@ TOKENIZER = "word_bpe_49k.json"
 ISLANDS = 4
 EPOCHS = 3
 
-# Words, and pieces of words, whose ids a Python worker remembers: about 250 MB.
-_REMEMBERED = 700_000
+# Words, and pieces of words, whose ids a Python worker remembers: about 100 MB.
+_REMEMBERED = 250_000
 # How this kind of tokenizer parts a text before it looks at its vocabulary.
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
