@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.llm.columns import set_aside
 from reelhouse.llm.textscan import LOWER, byte_table, covered, run_hashes, texts, words
 from reelhouse.tables import read_table
 
@@ -159,6 +160,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, max_share: float = 0.
     which more than ``max_share`` of the words are hit goes as a whole.
     Documents without a hit stay as they are.
     """
+    docs, restore = set_aside(docs, ["benchmark_words", "benchmark_hits", "benchmark_items"])
     columns = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +179,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, max_share: float = 0.
 
     found = find_passages(docs, benchmark, window_words)
     n_hit = F.aggregate("benchmark_hits", F.lit(0).cast("long"), lambda n, h: n + h["end"] - h["start"])
-    return found.where(n_hit <= F.col("benchmark_words") * max_share).mapInArrow(cut, docs.schema)
+    return restore(found.where(n_hit <= F.col("benchmark_words") * max_share).mapInArrow(cut, docs.schema))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

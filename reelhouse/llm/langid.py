@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.llm.columns import set_aside
 from reelhouse.llm.samples import balanced, crc_of_id
 from reelhouse.llm.textscan import texts
 from reelhouse.tables import read_table
@@ -169,10 +170,8 @@ def identify(docs: DataFrame, model: LanguageModel | None, columns: list[str] |
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Keep the documents whose language the model recognises, with their columns as they are."""
-    names = {"lang_pred", "lang_score", "lang_rejected"} & {*docs.columns}
-    held = docs.withColumnsRenamed({c: f"_own_{c}" for c in names})
-    kept = identify(held, model).where("not lang_rejected").select(held.columns)
-    return kept.withColumnsRenamed({f"_own_{c}": c for c in names})
+    docs, restore = set_aside(docs, ["lang_pred", "lang_score", "lang_rejected"])
+    return restore(identify(docs, model).where("not lang_rejected"))
 
 
 def languages(spark: SparkSession, root: str) -> DataFrame:

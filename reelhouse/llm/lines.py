@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.columns import set_aside
 from reelhouse.llm.cuckoo import CuckooFilter
 from reelhouse.llm.textscan import BLANKS
 from reelhouse.session import shared_folder
@@ -197,6 +198,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min
     empty.  Rows without a ``doc_id`` are neither counted nor changed; rows that
     repeat one count each, and keep or lose a line together.
     """
+    docs, restore = set_aside(docs, ["dropped_lines"])
     columns = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +210,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min
 
     shared_folder(docs.sparkSession)
     repeated = repeated_lines(index_lines(docs, min_chars), min_documents).checkpoint()
-    return _mark_lines(docs.drop("dropped_lines"), repeated, min_chars).mapInArrow(cut, docs.schema)
+    return restore(_mark_lines(docs, repeated, min_chars).mapInArrow(cut, docs.schema))
 
 
 def unrepeated_lines(spark: SparkSession, root: str) -> DataFrame:

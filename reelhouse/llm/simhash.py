@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.llm.columns import set_aside
 from reelhouse.llm.components import components
 from reelhouse.llm.textscan import texts
 from reelhouse.session import shared_folder
@@ -239,10 +240,11 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     grouped = near_duplicates(docs, shingle_words, max_bits)
     firsts = (grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
               .groupBy("component_id").agg(F.min("fingerprint").alias("_print")))
+    docs, restore = set_aside(docs, ["fingerprint", "component_id", "_print"])
     marked = fingerprints(docs, shingle_words)
     kept = marked.join(firsts, marked["doc_id"].eqNullSafe(firsts["component_id"])
                        & (marked["fingerprint"] == firsts["_print"]), "left_semi")
-    return kept.dropDuplicates(["doc_id", "fingerprint"]).select(docs.columns)
+    return restore(kept.dropDuplicates(["doc_id", "fingerprint"]))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

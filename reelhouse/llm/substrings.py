@@ -225,7 +225,9 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     Rows that repeat a ``doc_id`` count as the same document, so equal
     positions in them do not remove each other.
     """
-    columns = [c for c in docs.columns if c not in ("n_words", "n_removed", "repeats")]
+    columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    docs = docs.select(columns).withColumnsRenamed({"repeats": "_own_repeats"})
+    names = [*docs.columns, "n_words", "n_removed"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -238,12 +240,10 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
                     kept[k] = b" ".join(left).decode()
             new = {"text": pa.array(kept, pa.string()), "n_words": pa.array(total, pa.int64()),
                    "n_removed": pa.array(removed, pa.int64())}
-            names = [*columns, "n_words", "n_removed"]
             yield pa.RecordBatch.from_arrays([new[c] if c in new else batch.column(c) for c in names], names)
 
-    marked = mark_repeats(docs.select(columns), window_words)
-    schema = docs.select(columns, F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
-    return marked.mapInArrow(cut, schema)
+    schema = docs.withColumn("n_words", F.lit(0).cast("long")).withColumn("n_removed", F.lit(0).cast("long")).schema
+    return mark_repeats(docs, window_words).mapInArrow(cut, schema).withColumnsRenamed({"_own_repeats": "repeats"})
 
 
 def unrepeated_text(spark: SparkSession, root: str) -> DataFrame:
