@@ -36,6 +36,11 @@ def millis_between(later: Column | str, earlier: Column | str) -> Column:
     return (F.when(diff >= 0, F.floor(diff / 1000)).otherwise(-F.floor(-diff / 1000))).cast("bigint")
 
 
+def at_most(later: Column | str, earlier: Column | str, ms: int) -> Column:
+    """Whether ``later - earlier`` is within ``ms`` milliseconds, to the microsecond."""
+    return F.unix_micros(_col(later)) - F.unix_micros(_col(earlier)) <= F.lit(ms * 1000)
+
+
 def add_millis(ts: Column | str, ms: int | Column) -> Column:
     """Timestamp plus a number of milliseconds."""
     m = F.lit(ms) if isinstance(ms, int) else ms

@@ -172,8 +172,7 @@ def compact_entity_table(archive: Archive, target_bytes: int = TARGET_FILE_BYTES
     files = max(math.ceil(size / target_bytes), archive.spark.sparkContext.defaultParallelism)
     keys = ["entity_type", "bucket", "entity_id", "kafka_timestamp", "recorded_at"]
     rows = df.count()
-    compacted = df.repartitionByRange(files, *keys).sortWithinPartitions(*keys)
-    table.replace(compacted)
+    table.replace(df.repartitionByRange(files, *keys), sort_cols=keys[2:])
     record_run(archive, "compaction", rows, started)
     return archive.read("entity_records")
 
@@ -186,7 +185,7 @@ def compact_raw_table(archive: Archive, target_bytes: int = TARGET_FILE_BYTES) -
     files = max(math.ceil(max(table.size_bytes(), 1) / target_bytes), archive.spark.sparkContext.defaultParallelism)
     keys = ["topic", "record_date", "kafka_timestamp", "kafka_partition", "kafka_offset"]
     rows = df.count()
-    table.replace(df.repartitionByRange(files, *keys).sortWithinPartitions(*keys))
+    table.replace(df.repartitionByRange(files, *keys), sort_cols=keys[2:])
     record_run(archive, "compaction", rows, started)
     return archive.read("topic_records")
 

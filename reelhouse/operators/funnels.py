@@ -17,7 +17,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.instants import millis_between
+from reelhouse.functions.instants import at_most, millis_between
 from reelhouse.operators.patterns import Sequences
 from reelhouse.operators.sequencing import neighbour, next_position
 
@@ -77,17 +77,18 @@ def funnel_runs(seqs: Sequences, steps: list[Step], min_duration_ms: int | None
             *[(F.col(f"t{i + 1}") if f"t{i + 1}" in runs.columns else F.lit(None)).cast("timestamp").alias(f"t{i + 1}")
               for i in range(n)])
         done = F.col(f"p{last}").isNotNull()
+        # Bounds hold to the microsecond; the duration returned is in whole milliseconds.
+        fits = done
+        if min_duration_ms is not None:
+            fits = fits & ~(F.unix_micros(f"t{last}") - F.unix_micros("t1") < F.lit(min_duration_ms * 1000))
+        if max_duration_ms is not None:
+            fits = fits & at_most(f"t{last}", "t1", max_duration_ms)
+        if min_duration_ms is not None or max_duration_ms is not None:
+            runs = runs.where(fits)
         runs = runs.withColumn("completed", done).withColumn(
             "duration_ms", F.when(done, millis_between(f"t{last}", "t1")))
         branches.append(runs)
     out = branches[0]
     for b in branches[1:]:
         out = out.unionByName(b)
-    if min_duration_ms is not None or max_duration_ms is not None:
-        keep = F.col("completed")
-        if min_duration_ms is not None:
-            keep = keep & (F.col("duration_ms") >= min_duration_ms)
-        if max_duration_ms is not None:
-            keep = keep & (F.col("duration_ms") <= max_duration_ms)
-        out = out.where(keep)
     return out

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.instants import millis_between
+from reelhouse.functions.instants import at_most, millis_between
 from reelhouse.operators.sequencing import neighbour, next_position, positions, previous_position, running_count
 
 
@@ -163,7 +163,7 @@ def first_with_condition(seqs: Sequences, start: str, then: str, within_ms: int)
                             F.col("kafka_timestamp").alias("cand_ts"))
     joined = cands.join(at, on=[cands[c] == at[f"_c_{c}"] for c in k] + [cands["cand"] == at["_c_pos"]], how="left")
     joined = joined.withColumn("duration_ms", millis_between("cand_ts", "kafka_timestamp"))
-    ok = joined.where(F.col("cand").isNotNull() & (F.col("duration_ms") <= within_ms))
+    ok = joined.where(F.col("cand").isNotNull() & at_most("cand_ts", "kafka_timestamp", within_ms))
     best = ok.groupBy(*k).agg(F.min(F.struct("pos", "cand", "duration_ms")).alias("b"))
     lengths = seqs.lengths()
     out = lengths.join(best, on=k, how="left")
@@ -301,7 +301,7 @@ def anchored_fragments(seqs: Sequences, start: str, end: str, max_ms: int) -> Da
                             F.col("kafka_timestamp").alias("end_ts"))
     joined = starts.join(at, on=[starts[c] == at[f"_e_{c}"] for c in k] + [starts["_b"] == at["_e_pos"]])
     joined = joined.withColumn("duration_ms", millis_between("end_ts", "kafka_timestamp"))
-    ok = joined.where(F.col("duration_ms") <= max_ms)
+    ok = joined.where(at_most("end_ts", "kafka_timestamp", max_ms))
     frag = ok.groupBy(*k, "_b").agg(F.min(F.struct("pos", "kafka_timestamp", "end_ts", "duration_ms")).alias("f"))
     return frag.select(*k, F.col("f.pos").cast("int").alias("start_pos"), F.col("f.kafka_timestamp").alias("start_ts"),
                        F.col("f.end_ts").alias("end_ts"), (F.col("_b") - F.col("f.pos") + 1).cast("bigint").alias("events"),

@@ -47,8 +47,8 @@ def envelope_filter(df: DataFrame, topic: str | None = None, partition: int | No
     return df
 
 
-def _cursor_literal(value) -> Column:
-    if isinstance(value, (dt.datetime,)) or (isinstance(value, str) and value.endswith("Z")):
+def _cursor_literal(value, kind: str) -> Column:
+    if isinstance(value, dt.datetime) or kind.startswith("timestamp"):
         return _ts(value)
     return F.lit(value)
 
@@ -59,7 +59,8 @@ def before_cursor(df: DataFrame, order_cols: list[str], cursor: tuple, descendin
     Besides the tuple comparison (which Parquet cannot use), the bound on the
     leading column is added on its own so the scan can skip row groups.
     """
-    lits = [_cursor_literal(v).alias(c) for c, v in zip(order_cols, cursor)]
+    kinds = dict(df.dtypes)
+    lits = [_cursor_literal(v, kinds[c]).alias(c) for c, v in zip(order_cols, cursor)]
     row = F.struct(*[F.col(c) for c in order_cols])
     cur = F.struct(*lits)
     lead = F.col(order_cols[0])

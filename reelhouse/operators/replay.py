@@ -138,11 +138,11 @@ class GapOp:
         if self.kind == "trim":
             if self.ms is not None:
                 return F.greatest(gap - F.lit(self.ms), F.lit(0)).cast("bigint")
-            return F.round(gap * F.lit(1.0 - self.factor)).cast("bigint")
+            return (gap * F.lit(1.0 - self.factor)).cast("bigint")
         if self.kind == "pad":
             return (gap + F.lit(self.ms)).cast("bigint")
         if self.kind == "scale":
-            return F.round(gap * F.lit(self.factor)).cast("bigint")
+            return (gap * F.lit(self.factor)).cast("bigint")
         raise ValueError(f"unknown gap operation {self.kind!r}")
 
 

@@ -90,6 +90,8 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list[str], pos_c
         # one ordering over the whole frame: its boundary array is a scalar subquery
         ranged = df.withColumn("_bounds", bounds.select("_bounds").scalar())
         ranged = ranged.withColumn("_rng", range_of(F.col("_bounds"), order)).drop("_bounds")
+    # Rows joined to their group's bounds may still lie together by group; deal the ranges out.
+    ranged = ranged.repartition(*group_cols, "_rng")
     local = Window.partitionBy(*group_cols, "_rng").orderBy(*order_cols)
     ranged = ranged.withColumn("_local", F.row_number().over(local) - 1)
     seg = ranged.groupBy(*group_cols, "_rng").agg(F.count(F.lit(1)).alias("_cnt"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse import session
 from reelhouse.functions import payload as P
-from reelhouse.functions.instants import millis_between
+from reelhouse.functions.instants import at_most, millis_between
 from reelhouse.operators import patterns as PT
 from reelhouse.operators.dedup import latest_entity, latest_raw
 from reelhouse.operators.sequencing import previous_position, running_count
@@ -246,7 +246,7 @@ FUNNEL_WINDOW_MS = 3_600_000
 def _user_runs(spark: SparkSession, root: str):
     seqs = entity_sequences(spark, root, "user")
     runs = PT.step_runs(seqs, FUNNEL).withColumn("duration_ms", millis_between("t3", "t1"))
-    counted = runs.where(F.col("p3").isNotNull() & (F.col("duration_ms") <= FUNNEL_WINDOW_MS))
+    counted = runs.where(F.col("p3").isNotNull() & at_most("t3", "t1", FUNNEL_WINDOW_MS))
     return seqs, runs, counted
 
 

@@ -6,6 +6,8 @@ stores), which Python's own file functions do not.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,16 +23,23 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a new file holding ``text``; False when the file already exists (create-only commit)."""
+    """Create a new file holding ``text``; False when the file already exists (create-only commit).
+
+    The text is written under a name of its own first, so readers never see half a file.
+    """
     fs, p = _fs(spark, path)
     if fs.exists(p):
         return False
-    out = fs.create(p, False)
+    _, new = _fs(spark, f"{path}.{uuid.uuid4().hex}.new")
+    out = fs.create(new, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    return True
+    if fs.rename(new, p):
+        return True
+    fs.delete(new, False)
+    return False
 
 
 def read_text(spark: SparkSession, path: str) -> str:

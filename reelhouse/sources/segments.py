@@ -2,8 +2,8 @@
 
 A table folder holds segment folders (each a Parquet directory, optionally
 hive-partitioned) and ``_manifest/v<N>.json`` files.  Version N lists the
-live segments, each with the partitions masked out of it, and the stream
-epochs already committed.  A commit writes version N+1 with a create-only
+live segments, each with the partitions masked out of it, and the last epoch
+that each stream has committed.  A commit writes version N+1 with a create-only
 file, so a job that fails before its commit leaves the table unchanged, and
 readers always see a complete version.  Nothing is deleted: superseded
 segments stay until a separate clean-up removes them.
@@ -53,7 +53,7 @@ class SegmentTable:
     def manifest(self) -> dict:
         v = self.version()
         if v == 0:
-            return {"segments": [], "epochs": []}
+            return {"segments": [], "streams": {}}
         return json.loads(fs.read_text(self.spark, f"{self._manifest_dir()}/v{v:010d}.json"))
 
     def _commit(self, manifest: dict, expected_version: int) -> int:
@@ -109,16 +109,20 @@ class SegmentTable:
         writer.parquet(seg)
         return seg
 
-    def append(self, df: DataFrame, epoch: int | None = None, sort_cols: list[str] | None = None) -> bool:
-        """Add ``df`` as a new segment; returns False when ``epoch`` was already committed."""
+    def append(self, df: DataFrame, epoch: int | None = None, sort_cols: list[str] | None = None,
+               stream: str = "") -> bool:
+        """Add ``df`` as a new segment; returns False when ``stream`` has already committed ``epoch``.
+
+        Epochs of a stream only grow, so the manifest keeps the last one of each stream.
+        """
         version = self.version()
         manifest = self.manifest()
-        if epoch is not None and epoch in manifest.get("epochs", []):
+        if epoch is not None and epoch <= manifest["streams"].get(stream, -1):
             return False
         seg = self._write_segment(df, sort_cols)
         manifest["segments"].append({"path": seg, "drop": []})
         if epoch is not None:
-            manifest.setdefault("epochs", []).append(epoch)
+            manifest["streams"][stream] = epoch
         self._commit(manifest, version)
         return True
 
@@ -138,7 +142,7 @@ class SegmentTable:
         version = self.version()
         manifest = self.manifest()
         seg = self._write_segment(df, sort_cols)
-        self._commit({"segments": [{"path": seg, "drop": []}], "epochs": manifest.get("epochs", [])}, version)
+        self._commit({"segments": [{"path": seg, "drop": []}], "streams": manifest["streams"]}, version)
 
     def partitions_where(self, condition: Column) -> list[tuple]:
         """Distinct partition values of rows matching ``condition`` (partition metadata, bounded)."""

@@ -71,3 +71,14 @@ def test_snapshot_round_trip_and_history(spark):
     assert [r.kind for r in jobs.history(archive).collect()] == ["truncate", "erasure", "restore"]
     compacted = jobs.compact_entity_table(archive)
     assert compacted.count() == len(ent)
+
+
+def test_compaction_sorts_each_file(spark):
+    archive, raw, ent, _ = _archive(spark)
+    jobs.compact_entity_table(archive)
+    jobs.compact_raw_table(archive)
+    for table, keys, n in ((archive.entity, ["entity_id", "kafka_timestamp", "recorded_at"], len(ent)),
+                           (archive.raw, ["kafka_timestamp", "kafka_partition", "kafka_offset"], len(raw))):
+        files = [f for path in table.paths() for f in spark.read.parquet(path).inputFiles()]
+        held = [[tuple(r) for r in spark.read.parquet(f).select(*keys).coalesce(1).collect()] for f in files]
+        assert all(rows == sorted(rows) for rows in held) and sum(map(len, held)) == n

@@ -1,5 +1,7 @@
 import pytest
 
+from reelhouse.functions.instants import at_most
+from reelhouse.operators.reads import before_cursor
 from reelhouse.plans import reads
 from tests.oracle import assert_same
 
@@ -20,3 +22,14 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, data_root, job, sql):
     assert_same(job(spark, data_root), data_root, sql)
+
+
+def test_page_after_an_id_that_ends_like_a_time(spark):
+    ids = spark.createDataFrame([("ABCA",), ("ABCZ",), ("ABD",)], "entity_id string")
+    assert [r[0] for r in before_cursor(ids, ["entity_id"], ("ABCZ",), False).collect()] == ["ABD"]
+
+
+def test_time_limits_hold_to_the_microsecond(spark):
+    times = spark.sql("SELECT timestamp'2026-02-01 00:00:00' a, timestamp'2026-02-01 00:30:00' b, "
+                      "timestamp'2026-02-01 00:30:00.000001' c")
+    assert tuple(times.select(at_most("b", "a", 1_800_000), at_most("c", "a", 1_800_000)).first()) == (True, False)

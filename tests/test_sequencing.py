@@ -56,3 +56,17 @@ def test_hot_group_is_split_into_ranges(spark):
     df, rows = _events(spark)
     bounds = S.range_bounds(df, ["g"], ["t", "i"], 40).collect()
     assert [r.g for r in bounds] == ["hot"] and len(bounds[0]._bounds) >= 5
+
+
+def test_hot_group_is_ranked_in_many_tasks(spark):
+    df, _ = _events(spark)
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        # Tables too large to broadcast are joined by group; the ranking must not stay there.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        ranked = S.positions(df.where("g = 'hot'"), ["g"], ["t", "i"], range_rows=40)
+        assert ranked.select(F.spark_partition_id()).distinct().count() >= 5
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
