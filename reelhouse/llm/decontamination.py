@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.llm.columns import set_aside
-from reelhouse.llm.textscan import LOWER, byte_table, covered, run_hashes, texts, words
+from reelhouse.llm.textscan import LOWER, byte_table, run_hashes, texts, words
 from reelhouse.tables import read_table
 
 # Letters a-z after lower-casing, digits, and everything outside ASCII.
