@@ -37,55 +37,47 @@ TOKENIZER = "word_bpe_49k.json"
 ISLANDS = 4
 EPOCHS = 3
 
-# Words, and pieces of words, whose ids a Python worker remembers: about 100 MB.
+# Words whose ids a Python worker remembers: about 60 MB.
 _REMEMBERED = 250_000
 # How this kind of tokenizer parts a text before it looks at its vocabulary.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
-class PieceIds:
-    """Token ids of texts, looked up word by word.
-
-    A new word is parted into pieces, and the tokenizer itself only sees the
-    pieces that are new.
-    """
+class WordIds:
+    """Token ids of texts, looked up word by word; the tokenizer itself only sees words that are new."""
 
     def __init__(self, vocabulary: bytes):
-        self.tokenizer, self.words, self.pieces = Tokenizer.from_buffer(vocabulary), {}, {}
+        self.tokenizer, self.known = Tokenizer.from_buffer(vocabulary), {}
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for word, i in self.tokenizer.get_vocab().items() if word.endswith("</w>")]] = True
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces as one text and part the ids after each token that ends a piece."""
-        ids = np.array(self.tokenizer.encode(" ".join(pieces), add_special_tokens=False).ids, "<u4")
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words as one text and part the ids after each token that ends a word."""
+        ids = self._ids(" ".join(words))
         raw, cuts = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-        self.pieces.update(zip(pieces, (raw[a:b] for a, b in zip([0, *cuts], cuts, strict=False)), strict=True))
+        self.known.update(zip(words, (raw[a:b] for a, b in zip([0, *cuts], cuts, strict=False)), strict=True))
 
-    def _learn_words(self, words: list[bytes]) -> None:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text, as 32-bit numbers."""
         # Capital sigma has two small forms, of which the tokenizer always takes this one.
-        parted = [_PIECE.findall(normalize("NFC", w.decode()).replace("\u03a3", "\u03c3").lower()) for w in words]
-        if len(self.pieces) > _REMEMBERED:
-            self.pieces.clear()
-        new = {x for pieces in parted for x in pieces if x not in self.pieces}
+        parted = [_WORD.findall(normalize("NFC", text).replace("\u03a3", "\u03c3").lower()) for text in texts]
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        new = set().union(*parted).difference(self.known)
         if new:
             self._learn([*new])
-        self.words.update(zip(words, (b"".join(map(self.pieces.__getitem__, pieces)) for pieces in parted), strict=True))
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each text, as 32-bit numbers."""
-        parted = [text.lower().split() for text in texts]
-        if len(self.words) > _REMEMBERED:
-            self.words.clear()
-        self._learn_words([*{w for words in parted for w in words if w not in self.words}])
         for text, words in zip(texts, parted, strict=True):
-            if b"<|" in text:  # may name a special token
-                yield np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            if "<|" in text:  # may name a special token
+                yield self._ids(text).tobytes()
             else:
-                yield b"".join(map(self.words.__getitem__, words))
+                yield b"".join(map(self.known.__getitem__, words))
 
 
 # One for each vocabulary, kept while the Python worker lives.
-_encoders: dict[str, PieceIds] = {}
+_encoders: dict[str, WordIds] = {}
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
@@ -102,12 +94,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, w
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), Counter()
-        encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, PieceIds(shared.value))
+        encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, WordIds(shared.value))
         for batch in batches:
             doc_ids, rows = batch.column("doc_id").to_pylist(), []
             for at, _, data, offsets in texts(batch.column("text")):
                 raw, cuts = data.tobytes(), offsets.tolist()
-                found = encoder.encode([raw[a:b] for a, b in zip(cuts, cuts[1:], strict=False)])
+                found = encoder.encode([raw[a:b].decode() for a, b in zip(cuts, cuts[1:], strict=False)])
                 for k, ids in enumerate(found):
                     ids += END.to_bytes(4, "little")
                     for piece, start in enumerate(range(0, len(ids) // 4, size)):
