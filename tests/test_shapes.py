@@ -105,7 +105,7 @@ def test_entity_diff_matches_sequential(spark, data_root):
                     elif new != state[k]:
                         changed.append("/" + k)
                         before["/" + k] = json.loads(json.dumps(state[k]))
-                want = (sorted(changed), before)
+                want = (sorted(changed) or None, before or None)
             if o is not None:
                 _merge(state, json.loads(json.dumps(o)))
                 seen = True
@@ -129,7 +129,7 @@ def test_state_last_value(spark, data_root):
             if v is None:
                 continue
             x, ok = _parsed(v)
-            if ok and x is not None:
+            if ok:
                 last = x
         assert got[eid] == (last, len(events)), eid
 
@@ -143,7 +143,7 @@ def test_state_last_per_topic(spark, data_root):
                 first_seen.append(topic)
             if v is not None:
                 x, ok = _parsed(v)
-                if ok and x is not None:
+                if ok:
                     last_json[topic] = x
         state = {}
         for topic in first_seen:
@@ -162,5 +162,22 @@ def test_entity_diff_with_many_ranges(spark, data_root):
         spark.conf.unset("reelhouse.positions.rangeRows")
 
 
+def test_folds_of_odd_payloads(spark):
+    """Payloads made up for the test: half a surrogate pair, NaN, JSON null, and true after 1."""
+    from pyspark.sql import functions as F
+
+    from reelhouse.operators import folds
+
+    payloads = ['{"a":1,"b":"\\ud800"}', '{"a":NaN}', '{"a":1.0}', '{"a":true}', "null"]
+    kept = spark.createDataFrame([("e", "t", k, p.encode()) for k, p in enumerate(payloads)],
+                                 "entity_id string, topic string, n long, kafka_value binary").withColumn(
+        "kafka_timestamp", F.timestamp_seconds("n"))
+    rows = folds.diffs(kept, ["entity_id"], ["kafka_timestamp"]).orderBy("pos").collect()
+    assert [(r["changed"], r["before"]) for r in rows] == [(None, None)] * 3 + [(["/a"], {"/a": "1.0"}), (None, None)]
+    assert json.loads(folds.merge_patch_state(kept, ["entity_id"], ["kafka_timestamp"]).first()["state"]) == {"a": True, "b": "\ud800"}
+    assert folds.last_value_state(kept, ["entity_id"], ["kafka_timestamp"]).first()["state"] == "null"
+    assert folds.last_per_topic_state(kept, ["entity_id"], ["kafka_timestamp"]).first()["state"] == "{}"
+
+
 def test_user_sessions_matches_sql(spark, data_root):
     assert_same(shapes.user_sessions(spark, data_root), data_root, shapes.USER_SESSIONS_SQL)
