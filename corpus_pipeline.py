@@ -37,8 +37,9 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenise the documents and pack them into as few sequences as possible."""
-    return packing.pack(packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)))
+    """Tokenise the documents and pack their tokens into as few sequences as possible."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    return packing.pack(packing.token_pieces(docs, tokenizer, with_ids=True))
 
 
 STAGES = [

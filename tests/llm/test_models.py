@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reelhouse.llm import grouping, langid, neighbours, packing, pages, quality
 from reelhouse.llm.cuckoo import CuckooFilter
 
@@ -42,6 +43,15 @@ def test_packing_holds_every_token_once(spark):
     assert max(end.values()) <= 2048 and len(end) <= len(bins)
 
 
+def test_packed_corpus_holds_its_tokens(spark):
+    texts = ["One two.", "thrée " * 3000, None]
+    rows = corpus_pipeline.packed(spark, spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], DOCS), "").collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    for k, text in enumerate(texts):
+        pieces = sorted((r["piece"], r["ids"]) for r in rows if r["doc_id"] == k)
+        assert sum((ids for _, ids in pieces), []) == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+
+
 def test_crossing_keeps_all_items():
     r = random.Random(4)
     counts = Counter(r.randrange(1, 101) for _ in range(500))
