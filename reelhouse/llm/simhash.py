@@ -215,11 +215,12 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, tile: int = TILE) -> Data
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints are joined by differences of at most ``max_bits`` bits.
 
-    Returns ``doc_id``, ``fingerprint`` (signed number) and ``component_id``,
-    the smallest ``doc_id`` of the group, for every row.  Texts that are null
-    or hold no word have fingerprint zero and are linked like any other.  Rows
-    without a ``doc_id`` take part; a group of such rows alone has no
-    ``component_id``.  An empty table gives an empty result.
+    Returns ``doc_id``, ``fingerprint`` (signed number), ``component``, the
+    smallest fingerprint of the group, and ``component_id``, its smallest
+    ``doc_id``, for every row.  Texts that are null or hold no word have
+    fingerprint zero and are linked like any other.  Rows without a ``doc_id``
+    take part; a group of such rows alone has no ``component_id``.  An empty
+    table gives an empty result.
     """
     shared_folder(docs.sparkSession)
     marked = fingerprints(docs.select("doc_id", "text"), shingle_words, ["doc_id"]).checkpoint()
@@ -228,18 +229,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     labelled = (groups.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                 .withColumn("component", F.coalesce("component", "fingerprint")))
     least = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
-    names = labelled.join(least, "component").select("fingerprint", "component_id")
-    return marked.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    names = labelled.join(least, "component").select("fingerprint", "component", "component_id")
+    return marked.join(names, "fingerprint").select("doc_id", "fingerprint", "component", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each group of near duplicates, with all its columns.
 
-    Of rows that repeat both ``doc_id`` and fingerprint one stays.
+    Of rows that repeat both ``doc_id`` and fingerprint one stays, and of a
+    group without any ``doc_id`` one row of its smallest fingerprint.
     """
     grouped = near_duplicates(docs, shingle_words, max_bits)
     firsts = (grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-              .groupBy("component_id").agg(F.min("fingerprint").alias("_print")))
+              .groupBy("component", "component_id").agg(F.min("fingerprint").alias("_print")))
     docs, restore = set_aside(docs, ["fingerprint", "component_id", "_print"])
     marked = fingerprints(docs, shingle_words)
     kept = marked.join(firsts, marked["doc_id"].eqNullSafe(firsts["component_id"])

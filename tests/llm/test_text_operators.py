@@ -124,6 +124,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {x["doc_id"] for x in simhash.keep_one_of_each(table(spark, texts)).collect()} == set(group)
 
 
+def test_one_of_each_group_stays_without_or_with_repeated_ids(spark):
+    text = lambda word: " ".join(f"{word}{k}" for k in range(80))
+    rows = [(None, text("a")), (None, text("a")), (None, text("b")), (7, text("c")), (7, text("d")), (8, text("d"))]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [
+        (0, text("a")), (0, text("b")), (7, text("c")), (7, text("d"))]
+
+
 def test_personal_data_by_form_and_context(spark):
     # Made-up identifiers.
     known = [f"é please mail to user{k}@host{k}.example" for k in range(8)]
