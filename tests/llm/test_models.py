@@ -86,6 +86,16 @@ def test_main_text_leaves_out_the_template(spark):
     assert (found[90], found[91]) == ("", "") and "Read our terms" in found[92]
 
 
+def test_copies_and_empty_pages_make_no_template(spark):
+    page = "<body><!-- {0} --><p>Read our terms</p><p>Story {1}</p></body>"
+    rows = [(k, "https://copies.example/", page.format(k, "")) for k in range(30)]
+    rows += [(100 + k, "https://site.example/", page.format(k, k)) for k in range(30)]
+    rows += [(200, "https://site.example/", None), (201, "https://site.example/", "<p></p>")]
+    found = {r["page_id"]: r["text"] for r in pages.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[k] == "Read our terms\nStory" and found[100 + k] == f"Story {k}" for k in range(30))
+
+
 def test_language_of_unseen_texts(spark):
     r = random.Random(3)
     parts = {"aa": ["tion", "the", "ing", "er"], "bb": ["schö", "ung", "ein", "ich"]}
