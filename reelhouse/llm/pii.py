@@ -4,9 +4,10 @@ E-mail addresses, IP addresses, card numbers and phone numbers with a country
 code have forms that regular expressions describe.  They are the seeds.  The
 words before a seed are a lexical pattern, and identifiers of unknown form that
 follow the same words are candidates.  Patterns and identifiers score each
-other over a few rounds: a pattern counts as much as the share of its
-identifiers that are known, and an identifier as much as its best pattern.
-What stands behind a pattern of high confidence is personal data as well.
+other in turn: a pattern counts as much as the share of its identifiers that
+are known, and an identifier as much as its best pattern.  What stands behind
+a pattern of high confidence is personal data as well, and supports the other
+patterns that it follows, until no further pattern gains that confidence.
 
 Everything is built from Spark's own functions.  The expressions never back up
 over what they have read, so their time grows with the length of a text.
@@ -37,7 +38,6 @@ _CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 # A pattern needs this many known identifiers behind it, making up this share of all.
 LEAST_KNOWN = 5
 CONFIDENCE = 0.8
-ROUNDS = 3
 
 _SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
@@ -96,25 +96,29 @@ def _candidates(text: Column, known: list[Column]) -> Column:
     return F.when(text.rlike("[0-9@]"), free).otherwise(F.array().cast(_SPANS))
 
 
-def _patterns(occurrences: DataFrame, least_known: int, confidence: float, rounds: int) -> DataFrame:
-    """Confident patterns (``pattern``, ``kind``) after scoring patterns and identifiers in turn."""
-    links = occurrences.groupBy("pattern", "value").agg(F.max("kind").alias("kind")).checkpoint()
-    # Only patterns with enough seeds can ever start to count.
-    seeded = (links.groupBy("pattern").agg(F.count("kind").alias("seeds"), F.mode("kind").alias("named"))
-              .where(F.col("seeds") >= least_known).select("pattern", "named"))
-    links = links.join(seeded, "pattern").withColumn("score", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0))
-    for _ in range(rounds):
-        patterns = links.groupBy("pattern", "named").agg(F.avg("score").alias("trust"))
-        better = (links.join(patterns.select("pattern", "trust"), "pattern").groupBy("value")
-                  .agg(F.max(F.when(F.col("trust") >= confidence / 2, F.col("trust")).otherwise(0.0)).alias("best")))
-        links = (links.join(better, "value")
-                 .withColumn("score", F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.col("best"))).drop("best")).checkpoint()
-    trusted = links.groupBy("pattern", "named").agg(F.avg("score").alias("trust"))
-    return trusted.where(F.col("trust") >= confidence).select("pattern", F.col("named").alias("found"))
-
-
-def find_personal_data(docs: DataFrame, least_known: int = LEAST_KNOWN, confidence: float = CONFIDENCE,
-                       rounds: int = ROUNDS) -> DataFrame:
+def _patterns(occurrences: DataFrame, least_known: int, confidence: float) -> DataFrame:
+    """Confident patterns (``pattern``, ``found``: their kind), learned from each other's identifiers until no more follow."""
+    links = occurrences.groupBy("pattern", "value").agg(F.max("kind").alias("kind")) \
+        .withColumn("score", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)).checkpoint()
+    trusted = links.select("pattern", F.col("kind").alias("found"), F.col("score").alias("trust")).limit(0)
+    while True:
+        # Only patterns that are not trusted yet are scored, so none can vouch for itself.
+        fresh = (links.groupBy("pattern").agg(F.count("kind").alias("known"), F.avg("score").alias("trust"),
+                                              F.mode("kind", True).alias("found"))
+                 .where((F.col("known") >= least_known) & (F.col("trust") >= confidence))
+                 .select("pattern", "found", "trust").checkpoint())
+        if fresh.isEmpty():
+            return trusted.select("pattern", "found")
+        trusted = trusted.unionByName(fresh)
+        behind = links.join(fresh, "pattern").where("kind is null")
+        discovered = behind.groupBy("value").agg(F.max("trust").alias("best"), F.max_by("found", F.struct("trust", "found")).alias("found"))
+        links = (links.join(fresh, "pattern", "left_anti").join(discovered, "value", "left")
+                 .select("pattern", "value", F.coalesce("kind", "found").alias("kind"),
+                         F.when(F.col("kind").isNull(), F.coalesce("best", "score")).otherwise(F.col("score")).alias("score"))
+                 .checkpoint())
+
+
+def find_personal_data(docs: DataFrame, least_known: int = LEAST_KNOWN, confidence: float = CONFIDENCE) -> DataFrame:
     """For each document the spans of each kind: by form (``email`` ... ``phone``) and by context (``learned``).
 
     Spans are in code points, the end exclusive.  Null and empty texts have
@@ -136,7 +140,7 @@ def find_personal_data(docs: DataFrame, least_known: int = LEAST_KNOWN, confiden
     occurrences = (found.select("doc_id", "mark", F.explode(each).alias("one"))
                    .select("doc_id", "mark", "one.kind", "one.s.start", "one.s.end", "one.s.value", before.alias("pattern"))
                    .where("pattern <> ''"))
-    patterns = _patterns(occurrences, least_known, confidence, rounds)
+    patterns = _patterns(occurrences, least_known, confidence)
     learned = (occurrences.where("kind is null").join(patterns, "pattern").groupBy("doc_id", "mark")
                .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("found").alias("kind")))).alias("learned")))
     places = [F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(k) for k in KINDS]

@@ -146,6 +146,17 @@ def test_personal_data_by_form_and_context(spark):
     assert spans(6, "email") == [(17, len(known[0]))]
 
 
+def test_patterns_are_learned_from_discovered_identifiers_only(spark):
+    # Made-up identifiers and order numbers.
+    texts = [f"please mail to user{k}@host.example" for k in range(120)]
+    texts += [f"please mail to agent-{k}0000" for k in range(9)] + [f"our contact is agent-{k}0000" for k in range(9)]
+    texts += ["our contact is agent-990000"]
+    texts += [f"see order number x{k}@host.example" for k in range(6)] + [f"see order number {k}77777" for k in range(6)]
+    found = [r["learned"] for r in sorted(pii.find_personal_data(table(spark, texts)).collect(), key=lambda r: r["doc_id"])]
+    assert [(s["start"], s["end"], s["kind"]) for s in found[138]] == [(15, 27, "email")]
+    assert all(found[120:139]) and not any(found[139:])
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).where(F.lit(False))
     benchmark = spark.createDataFrame([], "item_id long, text string")
