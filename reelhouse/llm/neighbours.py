@@ -3,7 +3,8 @@
 Equal vectors are merged into one node, which keeps the ids it stands for.
 Nodes first meet in blocks of neighbours along random directions.  Then each
 round joins every node with the neighbours of its neighbours: all that name a
-common node are compared there, and each keeps its nearest.  A search starts
+common node are compared there, and each keeps its nearest.  Rounds end when
+hardly any link is new.  A search starts
 at a query's own place in the graph and walks on from the nearest nodes found
 so far to their neighbours until it has nothing nearer to visit.
 """
@@ -22,15 +23,15 @@ from reelhouse.tables import read_table
 
 NEIGHBOURS = 20
 DIRECTIONS = 4
-ROUNDS = 6
+# The graph is done when a round renews no more than this share of its links.
+SETTLED = 0.001
 # Nodes compared at once along a direction, and at a common neighbour.
 BLOCK = 1000
 MEETING = 64
 
-# Nearest nodes that a search remembers, those it walks on from in one step, and its most steps.
+# Nearest nodes that a search remembers, and those it walks on from in one step.
 BEAM = 600
 STEP = 100
-STEPS = 7
 RESULTS = 10
 
 _LINK = "node long, other long, distance float"
@@ -92,39 +93,47 @@ def _along(nodes: DataFrame, seed: int, most: int) -> DataFrame:
     return placed.repartitionByRange("place").sortWithinPartitions("place").mapInArrow(compare, _LINK)
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meet(most: int):
     """Compare the nodes that name a common neighbour; rows are sorted by it.  Groups are cut at batches and ``MEETING``."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        at, nodes = batch.column("common").to_numpy(), batch.column("node").to_numpy()
-        limits, x = batch.column("limit").to_numpy(), _matrix(batch.column("vector"))
-        cuts = np.append(np.flatnonzero(np.append(True, at[1:] != at[:-1])), len(at)).tolist()
-        found = [_nearest(x[a:a + MEETING][:end - a], nodes[a:a + MEETING][:end - a], limits[a:a + MEETING][:end - a], 5)
-                 for start, end in zip(cuts, cuts[1:], strict=False) for a in range(start, end, MEETING)]
-        yield _rows(found)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            at, nodes = batch.column("common").to_numpy(), batch.column("node").to_numpy()
+            limits, x = batch.column("limit").to_numpy(), _matrix(batch.column("vector"))
+            cuts = np.append(np.flatnonzero(np.append(True, at[1:] != at[:-1])), len(at)).tolist()
+            found = [_nearest(x[a:a + MEETING][:end - a], nodes[a:a + MEETING][:end - a], limits[a:a + MEETING][:end - a], most)
+                     for start, end in zip(cuts, cuts[1:], strict=False) for a in range(start, end, MEETING)]
+            yield _rows(found)
+
+    return compare
 
 
 def _keep_nearest(links: DataFrame, most: int) -> DataFrame:
+    """The ``most`` nearest others of each node; a link is ``fresh`` if it was not there before."""
     order = Window.partitionBy("node").orderBy("distance", "other")
-    return links.distinct().withColumn("k", F.row_number().over(order)).where(F.col("k") <= most).drop("k")
+    once = links.groupBy("node", "other").agg(F.min("distance").alias("distance"), F.min("fresh").alias("fresh"))
+    return once.withColumn("k", F.row_number().over(order)).where(F.col("k") <= most).drop("k")
 
 
-def neighbour_graph(nodes: DataFrame, neighbours: int = NEIGHBOURS, directions: int = DIRECTIONS, rounds: int = ROUNDS) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, neighbours: int = NEIGHBOURS, directions: int = DIRECTIONS, settled: float = SETTLED) -> DataFrame:
     """The ``neighbours`` nearest nodes found for each node: ``node``, ``other``, ``distance`` (squared)."""
     links = _along(nodes, 0, neighbours)
     for seed in range(1, directions):
         links = links.unionByName(_along(nodes, seed, neighbours))
-    links = _keep_nearest(links, neighbours).checkpoint()
-    for _ in range(rounds):
+    links = _keep_nearest(links.withColumn("fresh", F.lit(True)), neighbours).checkpoint()
+    while True:
         limits = links.groupBy("node").agg(F.max("distance").alias("limit"))
         known = nodes.select("node", "vector").join(limits, "node")
         both = links.select(F.col("other").alias("common"), "node").unionByName(
             links.select(F.col("node").alias("common"), F.col("other").alias("node"))).distinct()
         met = (both.join(known, "node").repartition("common").sortWithinPartitions("common")
-               .select("common", "node", "limit", "vector").mapInArrow(_meet, _LINK))
-        links = _keep_nearest(links.unionByName(met), neighbours).checkpoint()
-    return links
+               .select("common", "node", "limit", "vector").mapInArrow(_meet(neighbours), _LINK))
+        links = _keep_nearest(links.withColumn("fresh", F.lit(False)).unionByName(met.withColumn("fresh", F.lit(True))),
+                              neighbours).checkpoint()
+        total, renewed = links.agg(F.count("*"), F.count_if("fresh")).first()
+        if renewed <= settled * total:
+            return links.drop("fresh")
 
 
 def _distance(a: str, b: str) -> Column:
@@ -132,7 +141,7 @@ def _distance(a: str, b: str) -> Column:
                               lambda total, x: total + x * x))
 
 
-def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = BEAM, step: int = STEP, steps: int = STEPS) -> DataFrame:
+def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = BEAM, step: int = STEP) -> DataFrame:
     """Walk the graph from each query's node: ``query``, ``other``, ``distance`` of the nearest nodes found.
 
     ``queries`` has ``query`` (an id), ``start`` (its node) and ``target`` (its vector).
@@ -141,7 +150,7 @@ def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = B
     links = links.repartition("node").persist()
     found = queries.select("query", F.col("start").alias("other"), F.lit(0.0).alias("distance"), F.lit(False).alias("visited"))
     order = Window.partitionBy("query").orderBy("distance", "other")
-    for _ in range(steps):
+    while not found.where("not visited").isEmpty():
         turn = Window.partitionBy("query", "visited").orderBy("distance", "other")
         found = found.withColumn("next", ~F.col("visited") & (F.row_number().over(turn) <= step))
         fresh = (found.where("next").select("query", F.col("other").alias("node")).join(links, "node")

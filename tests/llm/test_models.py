@@ -133,3 +133,13 @@ def test_neighbours_of_a_small_table_are_exact(spark):
         assert all(abs(score - d[k]) < 1e-9 for _, k, score in mine)
         right += len({k for _, k, _ in mine} & {*best})
     assert right >= 27 and len(found) == 30
+
+
+def test_neighbour_search_goes_on_until_nothing_nearer_is_left(spark):
+    # A chain of nodes, each linked to the next ones only: the nearest of a far target are many steps away.
+    n = 60
+    nodes = spark.createDataFrame([(k, [float(k)]) for k in range(n)], "node long, vector array<float>")
+    graph = spark.createDataFrame([(k, k + 1) for k in range(n - 1)], "node long, other long")
+    queries = spark.createDataFrame([(0, 0, [12.0])], "query long, start long, target array<float>")
+    found = neighbours.search(nodes, graph, queries, beam=5, step=5).collect()
+    assert {r["other"] for r in found} >= {11, 12, 13}
