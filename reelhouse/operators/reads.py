@@ -118,7 +118,8 @@ def after_cursor_mixed(df: DataFrame, order: list[tuple[str, bool]], cursor: tup
     next, and so on.  The leading column's bound is also applied on its own so
     the scan can skip row groups.
     """
-    lits = [_cursor_literal(v) for v in cursor]
+    kinds = dict(df.dtypes)
+    lits = [_cursor_literal(v, kinds[col]) for (col, _), v in zip(order, cursor)]
     clause = F.lit(False)
     equal = F.lit(True)
     for (col, desc), lit in zip(order, lits):

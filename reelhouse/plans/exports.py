@@ -118,6 +118,7 @@ ORDER BY message_count DESC, entity_type, entity_id
 
 
 def adhoc_sql(spark: SparkSession, root: str) -> DataFrame:
-    """Registered entities by message count, capped at 100 rows with a truncated flag."""
+    """Registered entities by message count, capped at 100 rows, with a truncated flag and the result's column types."""
     res = run_sql(spark, root, BUSIEST_ENTITIES_SQL, max_rows=100)
-    return res.rows.withColumn("truncated", F.lit(res.truncated))
+    types = F.create_map(*[F.lit(part) for column in res.columns for part in column])
+    return res.rows.withColumn("truncated", F.lit(res.truncated)).withColumn("column_types", types)

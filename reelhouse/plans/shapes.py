@@ -97,14 +97,14 @@ def group_by_timeline(spark: SparkSession, root: str) -> DataFrame:
     df = latest_raw(read_table(spark, root, "topic_records").where(F.col("topic") == "iot.telemetry")
                     .select("topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "recorded_at",
                             "kafka_key"))
-    key = F.when(F.col("kafka_key").isNull() | (F.trim("kafka_key") == ""), F.lit("(none)")).otherwise(
+    key = F.when(F.col("kafka_key").isNull() | F.col("kafka_key").rlike("^\\s*$"), F.lit("(none)")).otherwise(
         F.col("kafka_key"))
     return shapes.top_keys_timeline(df, key, 12)
 
 
-GROUP_BY_TIMELINE_SQL = """
+GROUP_BY_TIMELINE_SQL = r"""
 WITH kept AS (
-  SELECT *, CASE WHEN kafka_key IS NULL OR trim(kafka_key) = '' THEN '(none)' ELSE kafka_key END AS k
+  SELECT *, CASE WHEN kafka_key IS NULL OR regexp_full_match(kafka_key, '\s*') THEN '(none)' ELSE kafka_key END AS k
   FROM topic_records WHERE topic = 'iot.telemetry'
   QUALIFY row_number() OVER (PARTITION BY topic, kafka_partition, kafka_offset ORDER BY recorded_at DESC) = 1
 ), top AS (SELECT k FROM kept GROUP BY k ORDER BY count(*) DESC, k LIMIT 12)
