@@ -10,11 +10,12 @@ length in order, each task on its own.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from unicodedata import normalize
+from unicodedata import category, normalize
 
 import numpy as np
 import pandas as pd
@@ -55,10 +56,20 @@ class WordIds:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words as one text and part the ids after each token that ends a word."""
+        """Encode new words as one text and part the ids after each token that ends a word.
+
+        Where the tokenizer parts the words further, they are learned in halves,
+        and a single such word has no ids: its texts are encoded whole.
+        """
         ids = self._ids(" ".join(words))
         raw, cuts = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-        self.known.update(zip(words, (raw[a:b] for a, b in zip([0, *cuts], cuts, strict=False)), strict=True))
+        if len(cuts) == len(words):
+            self.known.update(zip(words, (raw[a:b] for a, b in zip([0, *cuts], cuts, strict=False)), strict=True))
+        elif len(words) == 1:
+            self.known[words[0]] = None
+        else:
+            self._learn(words[:len(words) // 2])
+            self._learn(words[len(words) // 2:])
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as 32-bit numbers."""
@@ -67,13 +78,17 @@ class WordIds:
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         new = set().union(*parted).difference(self.known)
-        if new:
-            self._learn([*new])
+        # The tokenizer and this pattern may take a character of a later Unicode version for different things.
+        recent = {word for word in new if not word.isascii() and "Cn" in map(category, word)}
+        self.known.update(dict.fromkeys(recent))
+        if len(new) > len(recent):
+            self._learn([*(new - recent)])
         for text, words in zip(texts, parted, strict=True):
-            if "<|" in text:  # may name a special token
+            found = [*map(self.known.__getitem__, words)]
+            if "<|" in text or None in found:  # may name a special token, or parts in another way
                 yield self._ids(text).tobytes()
             else:
-                yield b"".join(map(self.known.__getitem__, words))
+                yield b"".join(found)
 
 
 # One for each vocabulary, kept while the Python worker lives.
@@ -130,10 +145,10 @@ def pack_lengths(spark: SparkSession, counts: Counter[int], capacity: int, islan
                     # The island's own best, and its neighbour's.
                     start = [elites[k % len(elites)] for k in (island, island + 1)] if elites else []
                     best = evolve(counts, capacity, int(epoch * islands + island), start)
-                    yield pd.DataFrame({"island": [island], "packing": [repr(best)]})
+                    yield pd.DataFrame({"island": [island], "packing": [json.dumps([*best.items()])]})
 
         found = spark.range(0, islands, 1, islands).mapInPandas(live, "island long, packing string").orderBy("island").collect()
-        elites = [eval(row["packing"], {"__builtins__": {}}) for row in found]
+        elites = [{tuple(map(tuple, pattern)): times for pattern, times in json.loads(row["packing"])} for row in found]
         now = min(cost(p, capacity)[0] for p in elites)
         if now <= fewest(counts, capacity) or now == before:
             break

@@ -43,6 +43,18 @@ def test_packing_holds_every_token_once(spark):
     assert max(end.values()) <= 2048 and len(end) <= len(bins)
 
 
+def test_words_have_the_tokens_of_their_texts():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    encoder = packing.WordIds(open(file, "rb").read())
+    # Every character of the first planes, and some that only later versions of Unicode know.
+    codes = [c for c in (*range(1, 0xD800), *range(0xE000, 0x14000)) if c != 0xFFFE]
+    texts = [form.format(chr(c)) for form in ("a{0}b", ".{0}.", "1{0}1 x") for c in codes]
+    for at in range(0, len(texts), 20_000):
+        part = texts[at:at + 20_000]
+        want = encoder.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+        assert [*encoder.encode(part)] == [np.array(w.ids, "<u4").tobytes() for w in want]
+
+
 def test_packed_corpus_holds_its_tokens(spark):
     texts = ["One two.", "thrée " * 3000, None]
     rows = corpus_pipeline.packed(spark, spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], DOCS), "").collect()
