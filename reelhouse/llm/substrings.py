@@ -34,6 +34,10 @@ WORD_BYTES = byte_table(BLANKS, True)
 WINDOW_WORDS = 20
 # Text whose windows one block of the index holds, in bytes.
 BLOCK_BYTES = 16 << 20
+# Bytes of an average word, windows that a task compares at once, and the part of the texts that is one in so many.
+_WORD_BYTES = 6
+_HELD = 500_000
+_SAMPLED = 64
 
 _SPANS = pa.list_(pa.int32())
 _SENT = "block int, windows binary, doc_id long, mark int, spans array<int>"
@@ -128,39 +132,68 @@ def _smallest_inside(values: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _send_windows(size: int, blocks: int):
-    names, inner = ["block", "windows", "doc_id", "mark", "spans"], (size * 3 + 4) // 5
+def _windows(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """All windows of a column of texts, chunk by chunk: row, first word, hash, and hash of the rarest-looking phrase."""
+    inner = (size * 3 + 4) // 5
+    for at, _, data, offsets in texts(column):
+        found = words(data, offsets, WORD_BYTES)
+        begin = found.window_starts(size)
+        if len(begin):
+            codes = run_hashes(EXACT[data], found.starts, found.ends)
+            phrases = np.arange(len(codes) - inner + 1)
+            anchors = _smallest_inside(run_hashes(codes, phrases, phrases + inner), size - inner + 1)[begin]
+            text = np.searchsorted(found.first, begin, "right") - 1
+            yield text + at, begin - found.first[text], run_hashes(codes, begin, begin + size), anchors
+
+
+def _common_phrases(docs: DataFrame, size: int, block_windows: int) -> np.ndarray:
+    """Phrases that by themselves would fill much of a block, judged by a sample of the texts.
+
+    Their windows are dealt out one by one, which changes where they are
+    compared but not the result.  There are at most a few for each block.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *_, anchors in _windows(batch.column("text"), size):
+                phrases, n = np.unique(anchors, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(n)], ["phrase", "n"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", "mark"), F.lit(_SAMPLED)) == 0).select("text")
+    counts = sample.mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+    common = counts.where(F.col("n") * _SAMPLED * 4 > block_windows).select("phrase").collect()
+    return np.array(sorted(row[0] for row in common), np.int64).view(np.uint64)
+
+
+def _send_windows(size: int, blocks: int, common: np.ndarray):
+    names = ["block", "windows", "doc_id", "mark", "spans"]
+
+    def settle(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        """Report the repeats among a few texts and send each of their different windows to its block."""
+        ids, marks, starts, hashes, block = (np.concatenate(x) for x in zip(*parts, strict=True))
+        again = repeated(hashes, ids, starts)
+        yield _span_rows(_ranges(ids[again], marks[again], starts[again]), names)
+        new = np.flatnonzero(~again)
+        new = new[np.argsort(block[new], kind="stable")]
+        cuts = np.flatnonzero(np.diff(block[new], prepend=-1))
+        packed = [_pack(ids[k], marks[k], starts[k], hashes[k]) for k in np.split(new, cuts[1:])]
+        n = len(packed)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(block[new[cuts]]), pa.array(packed, pa.binary()), pa.nulls(n, pa.int64()),
+             pa.nulls(n, pa.int32()), pa.nulls(n, _SPANS)], names)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
         for batch in batches:
-            doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            doc_marks = batch.column("mark").to_numpy(zero_copy_only=False)
-            parts = []
-            for at, _, data, offsets in texts(batch.column("text")):
-                found = words(data, offsets, WORD_BYTES)
-                begin = found.window_starts(size)
-                if not len(begin):
-                    continue
-                codes = run_hashes(EXACT[data], found.starts, found.ends)
-                phrases = np.arange(len(codes) - inner + 1)
-                anchors = _smallest_inside(run_hashes(codes, phrases, phrases + inner), size - inner + 1)[begin]
-                text = np.searchsorted(found.first, begin, "right") - 1
-                parts.append((text + at, begin - found.first[text], run_hashes(codes, begin, begin + size),
-                              (anchors % np.uint64(blocks)).astype(np.int32)))
-            if not parts:
-                continue
-            text, starts, hashes, block = (np.concatenate(x) for x in zip(*parts, strict=True))
-            ids, marks = doc_ids[text], doc_marks[text]
-            again = repeated(hashes, ids, starts)
-            yield _span_rows(_ranges(ids[again], marks[again], starts[again]), names)
-            new = np.flatnonzero(~again)
-            new = new[np.argsort(block[new], kind="stable")]
-            cuts = np.flatnonzero(np.diff(block[new], prepend=-1))
-            packed = [_pack(ids[k], marks[k], starts[k], hashes[k]) for k in np.split(new, cuts[1:])]
-            n = len(packed)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(block[new[cuts]]), pa.array(packed, pa.binary()), pa.nulls(n, pa.int64()),
-                 pa.nulls(n, pa.int32()), pa.nulls(n, _SPANS)], names)
+            ids, marks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "mark"))
+            for row, starts, hashes, anchors in _windows(batch.column("text"), size):
+                block = np.where(np.isin(anchors, common), hashes, anchors) % np.uint64(blocks)
+                parts.append((ids[row], marks[row], starts, hashes, block.astype(np.int32)))
+                held += len(row)
+                if held > _HELD:
+                    yield from settle(parts)
+                    parts, held = [], 0
+        if parts:
+            yield from settle(parts)
 
     return scan
 
@@ -184,7 +217,8 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, block_by
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text", _mark())
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sent = docs.mapInArrow(_send_windows(window_words, size // block_bytes + 1), _SENT)
+    common = _common_phrases(docs, window_words, block_bytes // _WORD_BYTES)
+    sent = docs.mapInArrow(_send_windows(window_words, size // block_bytes + 1, common), _SENT)
     # Spans that a task has settled itself only pass through; they are dealt out by document.
     place = F.coalesce("block", F.pmod(F.hash("doc_id"), F.lit(size // block_bytes + 1)).cast("int"))
     return sent.groupBy(place.alias("place")).applyInArrow(_compare_block, "doc_id long, mark int, spans array<int>")
