@@ -15,8 +15,8 @@ by ``block + L`` whatever the sequence length.  One regular expression per
 pattern (one character per name used, one for all other names, elements as
 capture groups, greedy edges and lazy middles, an atomic group before the end
 anchor) is evaluated by Spark's regex functions on these strings; leftmost
-search order equals the first-start rule.  Unbounded repetitions are served by
-the dedicated operators in :mod:`reelhouse.operators.patterns`.
+search order equals the first-start rule.  Patterns with open-ended repetition are
+matched by :mod:`reelhouse.operators.journeys`.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ class Element:
     excluded: tuple = ()
     wildcard: bool = False
     lo: int = 1
-    hi: int = 1
+    hi: int | None = 1  # None: any number
     tag: str | None = None
 
 
@@ -59,6 +59,9 @@ class ElementPattern:
 
     @property
     def max_length(self) -> int:
+        """The most events that a match can have; patterns with open-ended elements have no such number."""
+        if any(e.hi is None for e in self.elements):
+            raise NotImplementedError("open-ended elements are matched by reelhouse.operators.journeys")
         return sum(e.hi for e in self.elements)
 
     def _class(self, e: Element) -> str:
@@ -147,21 +150,21 @@ def match_first(seqs: Sequences, pattern: ElementPattern, block: int = BLOCK) ->
 
 def element(spec: str, tag: str | None = None) -> Element:
     """Element from a short form: ``name``, ``(a|b)``, ``(^a|b)`` (exclusion), ``*`` (any),
-    each optionally followed by ``?``, ``{n}``, ``{n,m}`` or ``{,m}``."""
-    m = re.fullmatch(r"(\*|\(\^?[^)]*\)|[^{?()]+)(\?|\{\d*,?\d*\})?", spec.strip())
+    each optionally followed by ``?``, ``+``, ``{n}``, ``{n,m}``, ``{,m}`` or ``{n,}``."""
+    m = re.fullmatch(r"(\*|\(\^?[^)]*\)|[^{?()+]+)(\?|\+|\{\d*,?\d*\})?", spec.strip())
     if not m:
         raise ValueError(f"cannot read element {spec!r}")
     body, q = m.group(1), m.group(2)
     lo = hi = 1
     if q == "?":
         lo, hi = 0, 1
+    elif q == "+":
+        hi = None
     elif q:
         inner = q[1:-1]
         if "," in inner:
             a, b = inner.split(",")
             lo, hi = int(a or 0), int(b) if b else None
-            if hi is None:
-                raise NotImplementedError("unbounded repetition: use the dedicated run operators")
         else:
             lo = hi = int(inner)
     if body == "*":

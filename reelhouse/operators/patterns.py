@@ -102,10 +102,10 @@ def occurrences(seqs: Sequences, pattern: list[str]) -> DataFrame:
     ``prev_end`` (end of occurrence k-1, null for the first).  Index and
     previous end come from block scans over the events, so no second ranking
     is needed.  Patterns whose prefix equals their suffix could overlap
-    themselves and are not supported here.
+    themselves, so their occurrences are chosen by a scan from the left.
     """
     if _has_border(pattern):
-        raise NotImplementedError("self-overlapping patterns need a left-to-right scan")
+        return _scanned_occurrences(seqs, pattern)
     e = seqs.events.select(*seqs.keys, "pos", "name")
     cond = F.col("name") == pattern[0]
     for i, name in enumerate(pattern[1:], start=1):
@@ -119,6 +119,16 @@ def occurrences(seqs: Sequences, pattern: list[str]) -> DataFrame:
         F.col("k").cast("int").alias("k"), (F.col("_prev") + len(pattern)).alias("prev_end"))
 
 
+def _scanned_occurrences(seqs: Sequences, pattern: list[str]) -> DataFrame:
+    from reelhouse.operators import elements, journeys
+
+    names = elements.ElementPattern([elements.Element((name,)) for name in pattern])
+    found = journeys.occurrences(seqs, {"names": names}).select(*seqs.keys, "from_pos", "to_pos")
+    found = neighbour(positions(found, seqs.keys, ["from_pos"], "k"), seqs.keys, "k", ["to_pos"], -1, "_prev_")
+    return found.select(*seqs.keys, F.col("from_pos").alias("start"), F.col("to_pos").alias("end"), F.col("k").cast("int"),
+                        F.col("_prev_to_pos").alias("prev_end"))
+
+
 def split_parts(seqs: Sequences, pattern: list[str]) -> DataFrame:
     """Cut each sequence at every occurrence into before / match / tail parts.
 

@@ -10,6 +10,8 @@ from reelhouse.functions import payload as P
 from reelhouse.functions.instants import at_most, millis_between
 from reelhouse.operators import patterns as PT
 from reelhouse.operators.dedup import latest_entity, latest_raw
+from reelhouse.operators.elements import ElementPattern, element, match_first
+from reelhouse.operators.journeys import occurrences
 from reelhouse.operators.sequencing import previous_position, running_count
 from reelhouse.tables import ENTITY_ORDER, read_table
 
@@ -346,11 +348,27 @@ def pattern_null_report(spark: SparkSession, root: str) -> DataFrame:
     return causes.groupBy("expression", "cause").agg(F.count(F.lit(1)).alias("sequences"))
 
 
+# Journeys that marketing follows; "+" is one or more, "{0,}" any number.
+JOURNEYS = {
+    "engaged": ["(page_view|search)+", "add_to_cart+", "*{0,}", "purchase"],
+    "abandoned": ["add_to_cart{2,}", "(^checkout|purchase){0,}", "logout"],
+    "repeat_search": ["search", "page_view{0,}", "search"],
+    "quick": ["add_to_cart+", "*{0,}", "purchase"],
+}
+QUICK_MICROS = 30 * 60 * 1_000_000
+
+
+def journey_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Every occurrence of each journey in the full history of every user, for journey reports and alerts."""
+    seqs = entity_sequences(spark, root, "user")
+    patterns = {name: ElementPattern([element(spec) for spec in specs]) for name, specs in JOURNEYS.items()}
+    found = occurrences(seqs, patterns, within={"quick": QUICK_MICROS})
+    return found.select("pattern", "entity_id", "from_pos", "to_pos")
+
+
 def search_to_cart(spark: SparkSession, root: str) -> DataFrame:
     """Per user: the first one or two searches followed, within three events that are not a
     logout, by an add-to-cart (tags S, G, C), for search-to-cart conversion journeys."""
-    from reelhouse.operators.elements import ElementPattern, element, match_first
-
     seqs = entity_sequences(spark, root, "user")
     pattern = ElementPattern([element("search{1,2}", "S"), element("(^logout){0,3}", "G"),
                               element("add_to_cart", "C")])
