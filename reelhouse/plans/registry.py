@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse import session
+from reelhouse.operators import links
 from reelhouse.operators import registry as reg
 from reelhouse.tables import read_table
 
@@ -310,3 +311,9 @@ SELECT coalesce(a.entity_type, r.entity_type) AS entity_type, coalesce(a.entity_
             WHEN r.registry_count <> a.actual_count THEN 'count_differs' ELSE 'ok' END AS status
 FROM a FULL OUTER JOIN r ON a.entity_type = r.entity_type AND a.entity_id = r.entity_id
 """
+
+
+def linked_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Every entity with the group of all entities that shared messages connect it to, for complete erasures and exports."""
+    session.configure(spark)
+    return links.linked_entities(read_table(spark, root, "entity_records"))
