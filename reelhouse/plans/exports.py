@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse import session
 from reelhouse.operators import reads
 from reelhouse.operators.dedup import keep_one_copy, latest_entity
+from reelhouse.operators.masking import mask_ids
 from reelhouse.sources import exports as X
 from reelhouse.sources.scans import schema_drift
 from reelhouse.tables import read_table
@@ -122,3 +123,21 @@ def adhoc_sql(spark: SparkSession, root: str) -> DataFrame:
     res = run_sql(spark, root, BUSIEST_ENTITIES_SQL, max_rows=100)
     types = F.create_map(*[F.lit(part) for column in res.columns for part in column])
     return res.rows.withColumn("truncated", F.lit(res.truncated)).withColumn("column_types", types)
+
+
+def anonymised_copy(spark: SparkSession, root: str) -> DataFrame:
+    """The whole raw archive with customer and user ids masked wherever they stand, for use as test data.
+
+    The copy is written as a table and returned.  Messages whose payload is no
+    JSON are also written, masked but for the payload, to a quarantine beside
+    it, as nobody can tell which ids such a payload holds.
+    """
+    session.configure(spark)
+    people = read_table(spark, root, "entity_records").where(F.col("entity_type").isin("customer", "user"))
+    masked = mask_ids(read_table(spark, root, "topic_records"), people.select(F.col("entity_id").alias("id")), "anon_", "salt-7")
+    folder = session.new_folder(spark, "anonymised")
+    masked.write.parquet(f"{folder}/all")
+    rows = spark.read.parquet(f"{folder}/all")
+    rows.where("unreadable").drop("value", "unreadable").write.parquet(f"{folder}/quarantine")
+    return rows.select("topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "recorded_at", "kafka_key", "value", "headers",
+                       "message_type")

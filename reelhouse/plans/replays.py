@@ -11,6 +11,7 @@ from reelhouse import session
 from reelhouse.functions import headers as H
 from reelhouse.functions import jsondoc as J
 from reelhouse.functions import predicates as PR
+from reelhouse.functions.payload import value_text
 from reelhouse.operators import reads
 from reelhouse.operators import replay as RP
 from reelhouse.operators import transforms as T
@@ -299,3 +300,31 @@ SELECT kafka_partition, kafka_offset, gap_ms::BIGINT AS gap_ms,
          AS emit_offset_ms
 FROM g
 """
+
+
+def _is(path: str, value: str):
+    return PR.leaf(path, "EQ", value)
+
+
+# Cancelled orders are voided, or dropped if they never were paid; new ones go live.  The audit sees no customers.
+ORDER_RULES = [
+    T.Conditional(_is("$.status", "cancelled"),
+                  [T.Conditional(_is("$.cancellation.reason", "payment_failed"), [T.FilterDrop()], [T.FanOut(["orders.void", "orders.audit"])])],
+                  [T.Guarded(_is("$.status", "created"), T.FanOut(["orders.live", "orders.audit"]))]),
+    T.Guarded(_is("$.topic", "orders.audit"), T.DeleteField("$.customer")),
+    T.Guarded(_is("$.topic", "shop.orders"), T.FilterDrop(_is("$.status", "packed"))),
+]
+
+
+def replay_by_rules(spark: SparkSession, root: str) -> DataFrame:
+    """All orders replayed to the topics that rules choose, with drops, copies and edits by target.
+
+    The messages are written to a folder with a part for each target topic,
+    which stands in for the topics, and the rows written are returned.
+    """
+    df = T.apply_steps(T.begin(_orders(spark, root)), ORDER_RULES)
+    out = df.select(F.col("topic").alias("target_topic"), "kafka_partition", "kafka_offset", "kafka_key",
+                    F.coalesce(J.to_text(F.col("_doc")), value_text("kafka_value")).alias("value"))
+    folder = _sink_folder(spark, "replay-by-rules")
+    out.write.partitionBy("target_topic").parquet(folder)
+    return spark.read.schema(out.schema).parquet(folder).select(out.columns)
