@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse import session
 from reelhouse.functions import payload as P
 from reelhouse.functions.instants import at_most, millis_between
+from reelhouse.operators import metrics as M
 from reelhouse.operators import patterns as PT
 from reelhouse.operators.dedup import latest_entity, latest_raw
 from reelhouse.operators.elements import ElementPattern, element, match_first
@@ -316,36 +317,47 @@ def gap_fragments(spark: SparkSession, root: str) -> DataFrame:
     return out.select("entity_id", "start_pos", "start_ts", "end_ts", "events", "duration_ms")
 
 
+def _incident_metrics() -> dict[str, M.Metric]:
+    alerts, gap, reboot = M.Tag("A"), M.Tag("G"), M.Tag("R")
+    minutes = M.minutes_between(reboot.time(0), alerts.time(0))
+    return {"incident_minutes": minutes, "minutes_per_event": minutes / gap.count(),
+            "second_alert_level": alerts.number(1, "$.alert.level")}
+
+
+def device_metric_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """Incident metrics of every device, each with the cause if it could not be computed."""
+    seqs, tags = _device_alert_reboot(spark, root, with_value=True)
+    return M.evaluate(seqs, tags, _incident_metrics()).select("entity_id", "metric", "value", "cause")
+
+
+# How the report names the causes.
+CAUSES = {M.NO_DIVISOR: "division by zero", M.NO_EVENT: "bad index", M.NO_NUMBER: "type clash", M.NO_TAG: "unknown tag",
+          M.NO_FUNCTION: "unknown function"}
+
+
 def pattern_null_report(spark: SparkSession, root: str) -> DataFrame:
     """Expressions over the alert-to-reboot tags that could not be computed, with counts per cause.
 
     Evaluated on every matched device: the alert rate per gap event (division
     by zero on an empty gap), the third alert's level (bad index on short
     runs), the gap-to-reboot duration (bad index on an empty gap), a sum over
-    alert codes (type clash on non-numeric codes), an unknown tag and an
-    unknown function.  One row per (expression, cause) that occurred.
+    alert codes (type clash where one is no number), and two expressions as
+    users mistype them, with a tag and with a function that don't exist.  One
+    row per (expression, cause) that occurred.
     """
     seqs, tags = _device_alert_reboot(spark, root, with_value=True)
-    m = tags.where("matched")
-    e = seqs.events.join(m.select(*ENTITY, "a_from", "a_to"), on=ENTITY)
-    in_a = (F.col("pos") >= F.col("a_from")) & (F.col("pos") < F.col("a_to"))
-    code_kind = P.json_kind("kafka_value", "$.alert.code")
-    numeric = code_kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | code_kind.startswith("DECIMAL")
-    clash = e.where(in_a).groupBy(*ENTITY).agg(F.count_if(~F.coalesce(numeric, F.lit(False))).alias("_bad_codes"))
-    t = m.join(clash, on=ENTITY, how="left")
-    a_len = F.col("a_to") - F.col("a_from")
-    g_len = F.col("g_to") - F.col("g_from")
-    checks = [
-        ("len(A) / len(G)", F.when(g_len == 0, F.lit("division by zero"))),
-        ("A[2].level", F.when(a_len < 3, F.lit("bad index"))),
-        ("duration(G, R)", F.when(g_len == 0, F.lit("bad index"))),
-        ("sum(A.code)", F.when(F.coalesce(F.col("_bad_codes"), F.lit(0)) > 0, F.lit("type clash"))),
-        ("X.level", F.lit("unknown tag")),
-        ("median(A.level)", F.lit("unknown function")),
-    ]
-    rows = F.array(*[F.struct(F.lit(expr).alias("expression"), cause.alias("cause")) for expr, cause in checks])
-    causes = t.select(F.inline(rows)).where(F.col("cause").isNotNull())
-    return causes.groupBy("expression", "cause").agg(F.count(F.lit(1)).alias("sequences"))
+    alerts, gap, reboot = M.Tag("A"), M.Tag("G"), M.Tag("R")
+    found = M.evaluate(seqs, tags.where("matched"), {
+        "len(A) / len(G)": alerts.count() / gap.count(),
+        "A[2].level": alerts.text(2, "$.alert.level"),
+        "duration(G, R)": M.minutes_between(reboot.time(0), gap.time(0)),
+        "sum(A.code)": alerts.total("$.alert.code", every=True),
+        "X.level": M.Tag("X").text(0, "$.alert.level"),
+        "median(A.level)": M.call("median", alerts.text(0, "$.alert.level")),
+    })
+    names = F.create_map(*[F.lit(part) for cause in CAUSES.items() for part in cause])
+    failed = found.where("cause is not null").select(F.col("metric").alias("expression"), names[F.col("cause")].alias("cause"))
+    return failed.groupBy("expression", "cause").agg(F.count(F.lit(1)).alias("sequences"))
 
 
 # Journeys that marketing follows; "+" is one or more, "{0,}" any number.
