@@ -336,6 +336,12 @@ def keep_parts(seqs: Sequences, keep: Column, part_col: str = "part") -> Sequenc
     return Sequences(seqs.events.join(kept, on=[*k, part_col], how="left_semi"), k)
 
 
+def agreed(value: Column) -> Column:
+    """Aggregate: the value if it is equal in all rows, else null; null equals only null."""
+    same = (F.count(value) == F.count(F.lit(1))) & (F.min(value) == F.max(value))
+    return F.when(same, F.min(value))
+
+
 def combine(seqs: Sequences, aggregates: list[Column] | None = None, part_col: str = "part") -> tuple[Sequences, DataFrame]:
     """Merge the remaining parts of each sequence back in order.
 

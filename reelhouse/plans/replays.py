@@ -11,12 +11,14 @@ from reelhouse import session
 from reelhouse.functions import headers as H
 from reelhouse.functions import jsondoc as J
 from reelhouse.functions import predicates as PR
-from reelhouse.functions.payload import value_text
+from reelhouse.functions.payload import json_text, value_text
+from reelhouse.operators import pacing as PC
+from reelhouse.operators import patterns as PT
 from reelhouse.operators import reads
 from reelhouse.operators import replay as RP
 from reelhouse.operators import transforms as T
-from reelhouse.operators.dedup import latest_raw
-from reelhouse.tables import RAW_ORDER, read_table
+from reelhouse.operators.dedup import latest_entity, latest_raw
+from reelhouse.tables import ENTITY_ORDER, RAW_ORDER, read_table
 
 REPLAY_AT = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 RANGE = ("2026-02-10T00:00:00Z", "2026-02-12T00:00:00Z")
@@ -328,3 +330,28 @@ def replay_by_rules(spark: SparkSession, root: str) -> DataFrame:
     folder = _sink_folder(spark, "replay-by-rules")
     out.write.partitionBy("target_topic").parquet(folder)
     return spark.read.schema(out.schema).parquet(folder).select(out.columns)
+
+
+def replay_pacing(spark: SparkSession, root: str) -> DataFrame:
+    """Every fixture paced for a demo: suspensions at double speed, a short lead to the first score, no long stop after
+    the second market set, and a second more after the last score."""
+    session.configure(spark)
+    rows = latest_entity(read_table(spark, root, "entity_records").where("entity_type = 'fixture'"))
+    suspended = json_text("kafka_value", "$.marketSet.suspended")
+    rows = rows.withColumn("suspended", suspended).drop("kafka_value", "headers")
+    seqs = PT.Sequences.build(rows, ["entity_type", "entity_id"], ENTITY_ORDER, F.col("message_type"))
+    seqs = PC.with_anchors(seqs, {
+        "stop": PC.Anchor(F.col("suspended") == "true"),
+        "go": PC.Anchor(F.col("suspended") == "false", after="stop"),
+        "first_score": PC.Anchor(F.col("name") == "score"),
+        "second_market": PC.Anchor(F.col("name") == "marketSet", 2),
+        "last_score": PC.Anchor(F.col("name") == "score", -1),
+    })
+    gap = F.col("gap_ms")
+    out = PC.paced(seqs, [
+        (PC.within("stop", "go", 60_000), F.floor(gap / 2)),
+        (PC.before("first_score"), F.lit(5000)),
+        (PC.after("second_market") & (gap >= 60_000), F.lit(0)),
+        (PC.after("last_score"), gap + 1000),
+    ])
+    return out.select("entity_id", "topic", "kafka_partition", "kafka_offset", "gap_ms", "edited_gap_ms", "emit_offset_ms")

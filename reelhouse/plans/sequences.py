@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse import session
 from reelhouse.functions import payload as P
+from reelhouse.functions.headers import headers_get
 from reelhouse.functions.instants import at_most, millis_between
 from reelhouse.operators import metrics as M
 from reelhouse.operators import patterns as PT
@@ -193,6 +194,29 @@ def pattern_combine(spark: SparkSession, root: str) -> DataFrame:
     return out.select("entity_id", "parts", "events", "names", "first_ts", "last_ts")
 
 
+def reboot_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Firmware and channel that each device kept through all its reboots, null where they changed.
+
+    Histories are cut at reboots; of the parts with a reading the last one counts.
+    """
+    session.configure(spark)
+    rows = latest_entity(read_table(spark, root, "entity_records").where("entity_type = 'device'"))
+    settings = F.struct(P.json_text("kafka_value", "$.fw").alias("fw"), headers_get("headers", "x-fw-channel").alias("channel"))
+    rows = rows.withColumn("settings", settings).drop("kafka_value", "headers")
+    seqs = PT.Sequences.build(rows, ENTITY, ENTITY_ORDER, F.col("message_type"))
+    events = PT.split_where(seqs, F.col("name") == "reboot").events
+    reading = F.when(F.col("name") == "reading", F.col("pos"))
+    parts = events.groupBy(*ENTITY, "part").agg(
+        F.count_if(F.col("name") == "reboot").alias("reboots"), F.count_if(F.col("name") != "reboot").alias("events"),
+        F.max(reading).isNotNull().alias("kept"), F.max_by("settings", reading).alias("settings"))
+    kept = F.col("kept")
+    profiles = parts.where(kept).groupBy(*ENTITY).agg(
+        F.count("*").alias("parts"), F.sum("events").alias("events"), PT.agreed(F.col("settings.fw")).alias("fw"),
+        PT.agreed(F.col("settings.channel")).alias("channel"))
+    reboots = parts.groupBy(*ENTITY).agg(F.sum("reboots").alias("reboots"))
+    return profiles.join(reboots, ENTITY).select("entity_id", "reboots", "parts", "events", "fw", "channel")
+
+
 def topic_sequence_match(spark: SparkSession, root: str) -> DataFrame:
     """Each match-feed partition as one sequence: the first run of three or more score messages."""
     session.configure(spark)
