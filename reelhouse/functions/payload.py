@@ -36,8 +36,29 @@ def payload_string(value: Column | str = "kafka_value") -> Column:
 
 
 def payload_json(value: Column | str = "kafka_value") -> Column:
-    """The payload parsed as a VARIANT; null when it is null or not JSON."""
-    return F.try_parse_json(payload_string(value))
+    """The payload parsed as a VARIANT; null when it is null, not UTF-8 or not JSON as a whole.
+
+    Spark's parser stops after the first value.  Inside brackets, text behind
+    it is an error or a second element, unless it closes the brackets itself;
+    only payloads that hold three closing brackets in a row need the second
+    parse that rules this out.
+    """
+    text = payload_string(value)
+    nested = F.try_parse_json(F.concat(F.lit("[[["), text, F.lit("]]]")))
+    alone = F.try_variant_get(nested, "$[0][0][1]", "variant").isNull()
+    closed = F.when(text.rlike(r"\]\s*\]\s*\]"), F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()).otherwise(True)
+    return F.when(F.is_valid_utf8(_col(value)) & alone & closed, F.try_variant_get(nested, "$[0][0][0]", "variant"))
+
+
+def as_spelt(text: Column, value: Column | str, path: str) -> Column:
+    """The text of a value at a member path, with a number as the payload spells it (``1.50``, not ``1.5``)."""
+    member = re.search(r"\.([^.\[\]]+)$", path)
+    if not member:
+        return text
+    spelling = rf'"{re.escape(member[1])}"\s*:\s*(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+    equal = F.filter(F.regexp_extract_all(payload_string(value), F.lit(spelling), F.lit(1)),
+                     lambda number: number.cast("double") == text.cast("double"))
+    return F.when(text.rlike(r"^-?\d+(\.\d+)?(E-?\d+)?$"), F.coalesce(F.get(equal, 0), text)).otherwise(text)
 
 
 def is_json_object(value: Column | str = "kafka_value") -> Column:
@@ -47,7 +68,7 @@ def is_json_object(value: Column | str = "kafka_value") -> Column:
     than deriving the whole document's type.
     """
     text = payload_string(value)
-    return F.coalesce(F.ltrim(text).startswith("{") & payload_json(value).isNotNull(), F.lit(False))
+    return F.coalesce(text.rlike(r"^\s*\{") & payload_json(value).isNotNull(), F.lit(False))
 
 
 def json_text(value: Column | str, path: str) -> Column:
@@ -57,7 +78,7 @@ def json_text(value: Column | str, path: str) -> Column:
     arrays their JSON; a missing member, JSON null, a null or unparseable
     payload give null.
     """
-    return F.try_variant_get(payload_json(value), path, "string")
+    return as_spelt(F.try_variant_get(payload_json(value), path, "string"), value, path)
 
 
 def json_number(value: Column | str, path: str) -> Column:
@@ -113,13 +134,19 @@ def base64url(value: Column | str = "kafka_value") -> Column:
     return F.regexp_replace(F.translate(b, "+/", "-_"), "=+$", "")
 
 
+def members(value: Column | str, kind: str) -> Column:
+    """The members of an object payload in their order, as ``map<string,kind>``; the last of a repeated member counts."""
+    read = F.from_json(F.when(is_json_object(value), payload_string(value)), f"map<string,{kind}>")
+    return F.map_from_entries(F.map_entries(read))
+
+
 def top_level_map(value: Column | str = "kafka_value") -> Column:
     """Top-level members of an object payload as ``map<string,string>``.
 
     String members give their text, other members their JSON text; a payload
     that is not an object gives null.
     """
-    return F.from_json(F.when(is_json_object(value), payload_string(value)), "map<string,string>")
+    return members(value, "string")
 
 
 def event_name(type_field: str | None = None) -> Column:
