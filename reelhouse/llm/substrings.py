@@ -17,6 +17,7 @@ passage that many documents share stays small.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import compress
@@ -39,8 +40,8 @@ _WORD_BYTES = 6
 _HELD = 500_000
 _SAMPLED = 64
 
-_SPANS = pa.list_(pa.int32())
-_SENT = "block int, windows binary, doc_id long, mark int, spans array<int>"
+_RANGES = "part int, ids array<long>, marks array<int>, spans array<array<int>>"
+_SENT = "block int, windows binary, " + _RANGES
 
 
 def _planes(values: np.ndarray, size: int) -> bytes:
@@ -114,12 +115,17 @@ def _ranges(ids: np.ndarray, marks: np.ndarray, starts: np.ndarray) -> Iterator[
         yield int(ids[at]), int(marks[at]), spans[cuts[k]:cuts[k + 1]].ravel().tolist()
 
 
-def _span_rows(found, names: list[str]) -> pa.RecordBatch:
-    rows = [*zip(*found, strict=True)] or [(), (), ()]
-    n, new = len(rows[0]), {"doc_id": pa.array(rows[0], pa.int64()), "mark": pa.array(rows[1], pa.int32()),
-                            "spans": pa.array(rows[2], _SPANS)}
-    empty = {"block": pa.nulls(n, pa.int32()), "windows": pa.nulls(n, pa.binary())}
-    return pa.RecordBatch.from_arrays([(new | empty)[c] for c in names], names)
+def _by_part(found: Iterator[tuple[int, int, list[int]]], parts: int, names: list[str]) -> pa.RecordBatch:
+    """Ranges of windows as one row for each part of the corpus that holds their documents."""
+    rows: dict = defaultdict(lambda: ([], [], []))
+    for doc_id, mark, spans in found:
+        for held, value in zip(rows[(doc_id ^ mark) % parts], (doc_id, mark, spans), strict=True):
+            held.append(value)
+    ids, marks, spans = zip(*rows.values(), strict=True) if rows else ((), (), ())
+    columns = {"part": pa.array([*rows], pa.int32()), "ids": pa.array(ids, pa.list_(pa.int64())),
+               "marks": pa.array(marks, pa.list_(pa.int32())), "spans": pa.array(spans, pa.list_(pa.list_(pa.int32())))}
+    empty = {"block": pa.nulls(len(rows), pa.int32()), "windows": pa.nulls(len(rows), pa.binary())}
+    return pa.RecordBatch.from_arrays([(columns | empty)[c] for c in names], names)
 
 
 def _smallest_inside(values: np.ndarray, size: int) -> np.ndarray:
@@ -165,21 +171,19 @@ def _common_phrases(docs: DataFrame, size: int, block_windows: int) -> np.ndarra
 
 
 def _send_windows(size: int, blocks: int, common: np.ndarray):
-    names = ["block", "windows", "doc_id", "mark", "spans"]
+    names = ["block", "windows", "part", "ids", "marks", "spans"]
 
     def settle(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         """Report the repeats among a few texts and send each of their different windows to its block."""
         ids, marks, starts, hashes, block = (np.concatenate(x) for x in zip(*parts, strict=True))
         again = repeated(hashes, ids, starts)
-        yield _span_rows(_ranges(ids[again], marks[again], starts[again]), names)
+        yield _by_part(_ranges(ids[again], marks[again], starts[again]), blocks, names)
         new = np.flatnonzero(~again)
         new = new[np.argsort(block[new], kind="stable")]
         cuts = np.flatnonzero(np.diff(block[new], prepend=-1))
         packed = [_pack(ids[k], marks[k], starts[k], hashes[k]) for k in np.split(new, cuts[1:])]
-        n = len(packed)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(block[new[cuts]]), pa.array(packed, pa.binary()), pa.nulls(n, pa.int64()),
-             pa.nulls(n, pa.int32()), pa.nulls(n, _SPANS)], names)
+        unknown = [pa.nulls(len(packed), column.type) for column in _by_part(iter(()), blocks, names[2:]).columns]
+        yield pa.RecordBatch.from_arrays([pa.array(block[new[cuts]]), pa.array(packed, pa.binary()), *unknown], names)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
@@ -198,16 +202,30 @@ def _send_windows(size: int, blocks: int, common: np.ndarray):
     return scan
 
 
-def _compare_block(rows: pa.Table) -> pa.Table:
-    names = ["doc_id", "mark", "spans"]
-    parts = [_unpack(raw) for raw in rows.column("windows").to_pylist() if raw is not None]
-    known = rows.filter(rows.column("spans").is_valid()).select(names)
-    if not parts:
-        return known
-    ids, marks, starts, hashes = (np.concatenate(x) for x in zip(*parts, strict=True))
-    again = repeated(hashes, ids, starts)
-    found = _span_rows(_ranges(ids[again], marks[again], starts[again]), names)
-    return pa.concat_tables([known, pa.Table.from_batches([found]).cast(known.schema)])
+def _compare_block(parts: int):
+    names = ["part", "ids", "marks", "spans"]
+
+    def compare(rows: pa.Table) -> pa.Table:
+        packed = [_unpack(raw) for raw in rows.column("windows").to_pylist() if raw is not None]
+        known = rows.filter(rows.column("part").is_valid()).select(names)
+        if not packed:
+            return known
+        ids, marks, starts, hashes = (np.concatenate(x) for x in zip(*packed, strict=True))
+        again = repeated(hashes, ids, starts)
+        found = _by_part(_ranges(ids[again], marks[again], starts[again]), parts, names)
+        return pa.concat_tables([known, pa.Table.from_batches([found]).cast(known.schema)])
+
+    return compare
+
+
+def _repeats(docs: DataFrame, window_words: int, block_bytes: int) -> tuple[DataFrame, int]:
+    """Ranges of repeated windows, gathered by the part of the corpus that holds their documents, and the number of parts."""
+    docs = docs.where("doc_id is not null").select("doc_id", "text", _mark())
+    parts = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    common = _common_phrases(docs, window_words, block_bytes // _WORD_BYTES)
+    sent = docs.mapInArrow(_send_windows(window_words, parts, common), _SENT)
+    # Ranges that a task has settled itself only pass through.
+    return sent.groupBy(F.coalesce("block", "part").alias("place")).applyInArrow(_compare_block(parts), _RANGES), parts
 
 
 def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -215,26 +233,35 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, block_by
 
     ``mark`` tells texts apart that share a ``doc_id``: it is a hash of the text.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", "text", _mark())
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    common = _common_phrases(docs, window_words, block_bytes // _WORD_BYTES)
-    sent = docs.mapInArrow(_send_windows(window_words, size // block_bytes + 1, common), _SENT)
-    # Spans that a task has settled itself only pass through; they are dealt out by document.
-    place = F.coalesce("block", F.pmod(F.hash("doc_id"), F.lit(size // block_bytes + 1)).cast("int"))
-    return sent.groupBy(place.alias("place")).applyInArrow(_compare_block, "doc_id long, mark int, spans array<int>")
+    found = _repeats(docs, window_words, block_bytes)[0].select(F.explode(F.arrays_zip("ids", "marks", "spans")).alias("r"))
+    return found.select(F.col("r.ids").alias("doc_id"), F.col("r.marks").alias("mark"), "r.spans")
 
 
 def _mark():
     return F.hash("text").alias("mark")
 
 
-def mark_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Add ``repeats`` to each document: groups of window ranges, each with the mark of the text it belongs to."""
-    found = (repeated_windows(docs, window_words).groupBy("doc_id")
-             .agg(F.collect_list(F.struct("mark", "spans")).alias("repeats")))
-    return docs.drop("repeats").join(found, "doc_id", "left").withColumn(
-        "repeats", F.flatten(F.transform(F.filter("repeats", lambda r: r["mark"] == F.hash("text")),
-                                         lambda r: r["spans"])))
+def mark_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Add ``repeats`` to each document: the ranges of its repeated windows (first, end, first, end ...), null if none.
+
+    Documents and ranges meet part by part; a part holds about ``block_bytes`` of text.
+    """
+    found, parts = _repeats(docs, window_words, block_bytes)
+    docs = docs.drop("repeats")
+    names, schema = [*docs.columns, "repeats"], docs.withColumn("repeats", F.lit(None).cast("array<int>")).schema
+
+    def attach(texts: pa.Table, ranges: pa.Table) -> pa.Table:
+        held = defaultdict(list)
+        for ids, marks, spans in zip(*(ranges.column(c).to_pylist() for c in ("ids", "marks", "spans")), strict=True):
+            for doc_id, mark, span in zip(ids, marks, spans, strict=True):
+                held[doc_id, mark] += span
+        keys = zip(texts.column("_id").to_pylist(), texts.column("_mark").to_pylist(), strict=True)
+        repeats = pa.array([held.get(key) for key in keys], pa.list_(pa.int32()))
+        return pa.table([*texts.columns[:len(names) - 1], repeats], names)
+
+    part = F.pmod(F.coalesce("doc_id", F.lit(0)).bitwiseXOR(F.hash("text").cast("long")), F.lit(parts)).cast("int")
+    marked = docs.select("*", F.col("doc_id").alias("_id"), F.hash("text").alias("_mark"), part.alias("_part"))
+    return marked.groupBy("_part").cogroup(found.groupBy("part")).applyInArrow(attach, schema)
 
 
 def _kept_words(text: bytes, spans: list[int] | None, size: int) -> tuple[int, list[bytes]]:
