@@ -34,7 +34,7 @@ WORD_BYTES = byte_table(BLANKS, True)
 
 WINDOW_WORDS = 20
 # Text whose windows one block of the index holds, in bytes.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 # Bytes of an average word, windows that a task compares at once, and the part of the texts that is one in so many.
 _WORD_BYTES = 6
 _HELD = 500_000
