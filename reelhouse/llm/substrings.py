@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.batches import keep_small
 from reelhouse.llm.textscan import BLANKS, EXACT, byte_table, covered, run_hashes, texts, words
 from reelhouse.tables import read_table
 
@@ -220,6 +221,7 @@ def _compare_block(parts: int):
 
 def _repeats(docs: DataFrame, window_words: int, block_bytes: int) -> tuple[DataFrame, int]:
     """Ranges of repeated windows, gathered by the part of the corpus that holds their documents, and the number of parts."""
+    keep_small(docs.sparkSession)
     docs = docs.where("doc_id is not null").select("doc_id", "text", _mark())
     parts = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     common = _common_phrases(docs, window_words, block_bytes // _WORD_BYTES)
