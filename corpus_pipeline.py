@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.llm import decontamination, langid, lines, packing, simhash
+from reelhouse.llm.batches import keep_small
 from reelhouse.session import new_folder
 from reelhouse.tables import read_table
 
@@ -53,6 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the table ``documents`` below ``root``."""
+    keep_small(spark)
     docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
         folder = new_folder(spark, f"corpus-{name}")
