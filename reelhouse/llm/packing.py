@@ -38,8 +38,8 @@ TOKENIZER = "word_bpe_49k.json"
 ISLANDS = 4
 EPOCHS = 3
 
-# Words whose ids a Python worker remembers: about 150 MB.
-_REMEMBERED = 600_000
+# Words whose ids a Python worker remembers: about 100 MB.
+_REMEMBERED = 400_000
 # How this kind of tokenizer parts a text before it looks at its vocabulary.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
