@@ -1,26 +1,28 @@
 """Maintenance jobs over an :class:`~reelhouse.sources.archive.Archive`.
 
-Deletions are copy-on-write rewrites of only the partitions that change;
-partitions that lose every row are masked without rewriting.  Counts are
-computed by Spark aggregations; only partition lists (metadata bounded by the
-number of partitions) and report rows reach the driver.  Every run appends a
-row to the maintenance history.
+A job that deletes rows writes the partitions that lose some anew and leaves
+all others where they are.  Only report rows reach the driver.  Every run adds
+a row to the maintenance history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.sources import fs
-from reelhouse.sources.archive import Archive, HISTORY_SCHEMA
-from reelhouse.sources.segments import SegmentTable
+from reelhouse.sources.archive import PARTITIONS, TABLE_SCHEMAS, Archive, open_table, write_table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+HISTORY_COLUMNS = ("run_no int, kind string, status string, rows_affected bigint, started_at timestamp, "
+                   "completed_at timestamp")
+SNAPSHOT_COLUMNS = "name string, created_at timestamp, size_bytes bigint"
+
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
@@ -32,36 +34,53 @@ def _ts(value) -> dt.datetime:
     return value
 
 
-def record_run(archive: Archive, kind: str, rows_affected: int, started: dt.datetime,
-               status: str = "completed") -> None:
-    """Append one run row (run numbers continue the history)."""
-    run_no = archive.history.read().count() + 1
-    row = [(run_no, kind, status, int(rows_affected), started, _now())]
-    archive.history.append(archive.spark.createDataFrame(row, HISTORY_SCHEMA))
+def _log(archive: Archive, name: str, columns: str) -> DataFrame:
+    """A small table that jobs add rows to, empty before the first."""
+    folder = f"{archive.root}/{name}"
+    if not fs.list_names(archive.spark, folder):
+        return archive.spark.createDataFrame([], columns)
+    return archive.spark.read.schema(columns).parquet(folder)
+
 
+def _record_run(archive: Archive, kind: str, rows_affected: int, started: dt.datetime) -> None:
+    row = (history(archive).count() + 1, kind, "completed", int(rows_affected), started, _now())
+    archive.spark.createDataFrame([row], HISTORY_COLUMNS).coalesce(1).write.mode("append").parquet(
+        f"{archive.root}/maintenance_history")
 
-def _rewrite_by_condition(table: SegmentTable, delete, partition_filter=None, df: DataFrame | None = None) -> int:
-    """Delete rows matching ``delete``: drop emptied partitions, rewrite partially hit ones.
 
-    ``df`` may be the table's rows with extra marker columns used by ``delete``.
-    Returns the number of deleted rows.
+def history(archive: Archive) -> DataFrame:
+    """The maintenance runs in order."""
+    return _log(archive, "maintenance_history", HISTORY_COLUMNS).orderBy("run_no")
+
+
+def delete_rows(archive: Archive, name: str, gone: Column, rows: DataFrame | None = None) -> DataFrame:
+    """Take the rows where ``gone`` holds out of a table and return how many each partition lost.
+
+    ``rows`` may be the table's rows with more columns, for ``gone`` to use.
+    The partitions that lose rows are joined, not listed in a filter, so their
+    number doesn't matter, and Spark skips all other partitions in the rewrite.
     """
-    df = table.read() if df is None else df
-    scope = df if partition_filter is None else df.where(partition_filter)
-    per_part = scope.groupBy(*table.partition_cols).agg(
-        F.count_if(delete).alias("gone"), F.count(F.lit(1)).alias("total")).where("gone > 0").collect()
-    if not per_part:
-        return 0
-    emptied = [tuple(r[c] for c in table.partition_cols) for r in per_part if r["gone"] == r["total"]]
-    partial = [tuple(r[c] for c in table.partition_cols) for r in per_part if r["gone"] < r["total"]]
-    deleted = sum(r["gone"] for r in per_part)
-    if partial:
-        mask = table._mask([list(p) for p in partial])
-        kept = df.where(mask & ~delete).select(*[f.name for f in table.schema.fields])
-    else:
-        kept = df.limit(0)
-    table.rewrite_partitions(kept, partial, emptied)
-    return deleted
+    keys, folder = PARTITIONS[name], archive.new_folder(name)
+    table = archive.tables[name]
+    rows = table if rows is None else rows
+    rows.where(gone).groupBy(*keys).agg(F.count("*").alias("deleted")).write.parquet(f"{folder}/partitions")
+    lost = archive.spark.read.parquet(f"{folder}/partitions").where("deleted > 0")
+    left = rows.join(lost, keys, "left_semi").where(~F.coalesce(gone, F.lit(False)))
+    archive.tables[name] = table.join(lost, keys, "left_anti").select(*table.columns).unionByName(
+        write_table(left, name, f"{folder}/rows"))
+    return lost
+
+
+def _total(lost: DataFrame) -> int:
+    return lost.agg(F.sum("deleted")).first()[0] or 0
+
+
+def _older(column: str, group: str, days: dict[str, int], as_of: dt.datetime) -> Column:
+    """Whether a row's time lies further back than the days its group is kept for."""
+    if not days:
+        return F.lit(False)
+    cutoffs = F.create_map(*(F.lit(v) for name, n in days.items() for v in (name, as_of - dt.timedelta(days=n))))
+    return F.col(group).isin(list(days)) & (F.col(column) < cutoffs[F.col(group)])
 
 
 def retention_general(archive: Archive, topic_configs: DataFrame, as_of) -> DataFrame:
@@ -71,68 +90,45 @@ def retention_general(archive: Archive, topic_configs: DataFrame, as_of) -> Data
     mode keep everything.
     """
     started = _now()
-    as_of = _ts(as_of)
-    rules = [(r["topic"], r["retention_days"]) for r in topic_configs.collect()
-             if r["retention_days"] is not None and r["mode"] != "entity_only"]
-    cutoff = F.lit(None).cast("timestamp")
-    for topic, days in rules:
-        cutoff = F.when(F.col("topic") == topic, F.lit(as_of - dt.timedelta(days=days)).cast("timestamp")).otherwise(cutoff)
-    expired = F.coalesce(F.col("recorded_at") < cutoff, F.lit(False))
-    before = archive.raw.read()
-    report = before.groupBy("topic").agg(F.count_if(expired).alias("deleted"),
-                                         F.count_if(~expired).alias("remaining")).collect()
-    deleted = _rewrite_by_condition(archive.raw, expired,
-                                    F.col("topic").isin([t for t, _ in rules]) if rules else F.lit(False))
-    record_run(archive, "retention", deleted, started)
-    return archive.spark.createDataFrame([(r["topic"], r["deleted"], r["remaining"]) for r in report],
-                                         "topic string, deleted bigint, remaining bigint")
+    days = {r["topic"]: r["retention_days"] for r in topic_configs.collect()
+            if r["retention_days"] is not None and r["mode"] != "entity_only"}
+    lost = delete_rows(archive, "topic_records", _older("recorded_at", "topic", days, _ts(as_of)))
+    _record_run(archive, "retention", _total(lost), started)
+    kept = archive.tables["topic_records"].groupBy("topic").agg(F.lit(0).cast("long").alias("deleted"), F.count("*").alias("remaining"))
+    gone = lost.select("topic", "deleted", F.lit(0).cast("long").alias("remaining"))
+    return kept.unionByName(gone).groupBy("topic").agg(F.sum("deleted").alias("deleted"), F.sum("remaining").alias("remaining"))
 
 
 def truncate_topic(archive: Archive, topic: str, before=None) -> DataFrame:
-    """Delete every raw row of ``topic`` (whole partitions masked, nothing rewritten).
-
-    With ``before``, only rows recorded before that instant are deleted.
-    """
+    """Delete every raw row of ``topic``, or with ``before`` only rows recorded before that instant."""
     started = _now()
+    gone = F.col("topic") == topic
     if before is not None:
-        cond = (F.col("topic") == topic) & (F.col("recorded_at") < F.lit(_ts(before)).cast("timestamp"))
-        count = _rewrite_by_condition(archive.raw, cond, F.col("topic") == topic)
-        record_run(archive, "truncate", count, started)
-        return archive.spark.createDataFrame([(topic, count)], "topic string, deleted bigint")
-    parts = archive.raw.partitions_where(F.col("topic") == topic)
-    count = archive.raw.read().where(F.col("topic") == topic).count()
-    archive.raw.rewrite_partitions(archive.raw.read().limit(0), [], parts)
-    record_run(archive, "truncate", count, started)
-    return archive.spark.createDataFrame([(topic, count)], "topic string, deleted bigint")
+        gone &= F.col("recorded_at") < F.lit(_ts(before)).cast("timestamp")
+    deleted = _total(delete_rows(archive, "topic_records", gone))
+    _record_run(archive, "truncate", deleted, started)
+    return archive.spark.createDataFrame([(topic, deleted)], "topic string, deleted bigint")
 
 
 def retention_entity(archive: Archive, entity_type_configs: DataFrame, as_of) -> DataFrame:
     """Delete entity rows and registry rows older than each entity type's retention."""
     started = _now()
-    as_of = _ts(as_of)
-    conf = [(r["entity_type"], r["retention_days"]) for r in entity_type_configs.collect()]
-    rules = [(t, d) for t, d in conf if d is not None]
-    cutoff = F.lit(None).cast("timestamp")
-    for etype, days in rules:
-        cutoff = F.when(F.col("entity_type") == etype, F.lit(as_of - dt.timedelta(days=days)).cast("timestamp")).otherwise(cutoff)
-    old_rows = F.coalesce(F.col("recorded_at") < cutoff, F.lit(False))
-    old_reg = F.coalesce(F.col("last_seen") < cutoff, F.lit(False))
-    rows = {r["entity_type"]: r for r in archive.entity.read().groupBy("entity_type").agg(
-        F.count_if(old_rows).alias("d"), F.count_if(~old_rows).alias("k")).collect()}
-    reg = {r["entity_type"]: r for r in archive.registry.read().groupBy("entity_type").agg(
-        F.count_if(old_reg).alias("d"), F.count_if(~old_reg).alias("k")).collect()}
-    deleted = _rewrite_by_condition(archive.entity, old_rows,
-                                    F.col("entity_type").isin([t for t, _ in rules]) if rules else F.lit(False))
-    if any(r["d"] for r in reg.values()):
-        archive.registry.replace(archive.registry.read().where(~old_reg))
-    record_run(archive, "retention_entity", deleted, started)
-    out = []
-    for etype, _ in conf:
-        r, g = rows.get(etype), reg.get(etype)
-        out.append((etype, r["d"] if r else 0, r["k"] if r else 0, g["d"] if g else 0, g["k"] if g else 0))
-    return archive.spark.createDataFrame(
-        out, "entity_type string, deleted_rows bigint, remaining_rows bigint, deleted_registry bigint, "
-             "remaining_registry bigint")
+    days = {r["entity_type"]: r["retention_days"] for r in entity_type_configs.collect()}
+    limits = {name: n for name, n in days.items() if n is not None}
+    lost = delete_rows(archive, "entity_records", _older("recorded_at", "entity_type", limits, _ts(as_of)))
+    registry = archive.tables["known_entities"]
+    old = F.coalesce(_older("last_seen", "entity_type", limits, _ts(as_of)), F.lit(False))
+    archive.replace("known_entities", registry.where(~old))
+    _record_run(archive, "retention_entity", _total(lost), started)
+    report = entity_type_configs.select("entity_type")
+    for column, counts in {
+        "deleted_rows": lost.groupBy("entity_type").agg(F.sum("deleted").alias("n")),
+        "remaining_rows": archive.tables["entity_records"].groupBy("entity_type").agg(F.count("*").alias("n")),
+        "deleted_registry": registry.where(old).groupBy("entity_type").agg(F.count("*").alias("n")),
+        "remaining_registry": archive.tables["known_entities"].groupBy("entity_type").agg(F.count("*").alias("n")),
+    }.items():
+        report = report.join(counts.withColumnRenamed("n", column), "entity_type", "left")
+    return report.na.fill(0)
 
 
 def erase_entity(archive: Archive, entity_type: str, entity_id: str, include_raw: bool = False) -> DataFrame:
@@ -145,105 +141,79 @@ def erase_entity(archive: Archive, entity_type: str, entity_id: str, include_raw
     match = (F.col("entity_type") == entity_type) & (F.col("entity_id") == entity_id)
     raw_rows = 0
     if include_raw:
-        keys = (archive.entity.read().where(match).select("topic", "kafka_partition", "kafka_offset").distinct()
-                .withColumn("_hit", F.lit(True)))
-        marked = archive.raw.read().join(keys, on=["topic", "kafka_partition", "kafka_offset"], how="left")
-        raw_rows = _rewrite_by_condition(archive.raw, F.coalesce(F.col("_hit"), F.lit(False)), df=marked)
-    entity_rows = _rewrite_by_condition(archive.entity, match, F.col("entity_type") == entity_type)
-    registry_rows = archive.registry.read().where(match).count()
-    if registry_rows:
-        archive.registry.replace(archive.registry.read().where(~match))
-    record_run(archive, "erasure", entity_rows + registry_rows + raw_rows, started)
+        message = ["topic", "kafka_partition", "kafka_offset"]
+        theirs = archive.tables["entity_records"].where(match).select(*message, F.lit(True).alias("_theirs")).distinct()
+        raw_rows = _total(delete_rows(archive, "topic_records", F.col("_theirs"),
+                                      archive.tables["topic_records"].join(theirs, message, "left")))
+    entity_rows = _total(delete_rows(archive, "entity_records", match))
+    registry = archive.tables["known_entities"]
+    registry_rows = registry.where(match).count()
+    archive.replace("known_entities", registry.where(~match))
+    _record_run(archive, "erasure", entity_rows + registry_rows + raw_rows, started)
     return archive.spark.createDataFrame([(entity_rows, registry_rows, entity_rows + registry_rows)],
                                          "entity_rows bigint, registry_rows bigint, total bigint")
 
 
-def compact_entity_table(archive: Archive, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the entity table into files of about ``target_bytes``, sorted by entity and time.
+def compact(archive: Archive, name: str, order: list[str], target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite a table into files of about ``target_bytes``, each sorted by ``order`` within its partition.
 
-    A range repartition on (type, bucket, entity, time, recorded_at) gives each
-    task a contiguous key range, so every file is sorted and files hold about
-    the target size; the new segment replaces the table only once written.
+    Each task writes one range of partition and order, so a hot partition
+    gets many files and small ones share a task.
     """
     started = _now()
-    table = archive.entity
-    df = table.read()
-    size = max(table.size_bytes(), 1)
-    files = max(math.ceil(size / target_bytes), archive.spark.sparkContext.defaultParallelism)
-    keys = ["entity_type", "bucket", "entity_id", "kafka_timestamp", "recorded_at"]
-    rows = df.count()
-    table.replace(df.repartitionByRange(files, *keys), sort_cols=keys[2:])
-    record_run(archive, "compaction", rows, started)
-    return archive.read("entity_records")
+    table, keys, folder = archive.tables[name], PARTITIONS[name], archive.new_folder(name)
+    held = {unquote(file.rsplit("/", 1)[0]) for file in table.inputFiles()}
+    files = max(1, math.ceil(sum(fs.size_bytes(archive.spark, f) for f in held) / target_bytes))
+    (table.repartitionByRange(files, *keys, *order).sortWithinPartitions(*keys, *order)
+     .write.partitionBy(*keys).parquet(folder))
+    archive.tables[name] = open_table(archive.spark, name, folder)
+    _record_run(archive, "compaction", archive.tables[name].count(), started)
+    return archive.read(name)
+
+
+def compact_entity_table(archive: Archive, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite the entity table into large files sorted by entity and time."""
+    return compact(archive, "entity_records", ["entity_id", "kafka_timestamp", "recorded_at"], target_bytes)
 
 
 def compact_raw_table(archive: Archive, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the raw table into files of about ``target_bytes`` sorted by replay order."""
-    started = _now()
-    table = archive.raw
-    df = table.read()
-    files = max(math.ceil(max(table.size_bytes(), 1) / target_bytes), archive.spark.sparkContext.defaultParallelism)
-    keys = ["topic", "record_date", "kafka_timestamp", "kafka_partition", "kafka_offset"]
-    rows = df.count()
-    table.replace(df.repartitionByRange(files, *keys), sort_cols=keys[2:])
-    record_run(archive, "compaction", rows, started)
-    return archive.read("topic_records")
-
-
-def create_snapshot(archive: Archive, name: str, tables=Archive.TABLES) -> DataFrame:
-    """Copy archive tables under ``snapshots/<name>`` and record the snapshot with its size."""
-    created = _now()
-    out, total = [], 0
-    for tname in tables:
-        table = archive.table(tname)
-        target = SegmentTable(archive.spark, f"{archive.root}/snapshots/{name}/{tname}", table.schema,
-                              table.partition_cols)
-        target.replace(table.read())
-        rows = target.read().count()
-        total += target.size_bytes()
-        out.append((name, tname, rows))
-    archive.snapshot_manifest.append(archive.spark.createDataFrame([(name, created, total)],
-                                                                   archive.snapshot_manifest.schema))
-    return archive.spark.createDataFrame(out, "snapshot string, table_name string, rows bigint")
+    """Rewrite the raw table into large files sorted by replay order."""
+    return compact(archive, "topic_records", ["kafka_timestamp", "kafka_partition", "kafka_offset"], target_bytes)
+
+
+def create_snapshot(archive: Archive, name: str, tables=None) -> DataFrame:
+    """Copy archive tables under ``snapshots/<name>`` and list the snapshot with its size."""
+    created, base = _now(), f"{archive.root}/snapshots/{name}"
+    copied = [(name, table, write_table(archive.tables[table], table, f"{base}/{table}").count())
+              for table in tables or archive.tables]
+    archive.spark.createDataFrame([(name, created, fs.size_bytes(archive.spark, base))], SNAPSHOT_COLUMNS).coalesce(
+        1).write.mode("append").parquet(f"{archive.root}/snapshot_list")
+    return archive.spark.createDataFrame(copied, "snapshot string, table_name string, rows bigint")
 
 
 def restore_snapshot(archive: Archive, name: str) -> DataFrame:
     """Replace table contents from a snapshot, skipping snapshot tables the archive does not know.
 
-    Each snapshot table's columns and types are checked against the archive's
-    schema before anything is overwritten.
+    The columns and types of all snapshot tables are checked before any table
+    is replaced.
     """
-    started = _now()
-    base = f"{archive.root}/snapshots/{name}"
-    out = []
-    for tname in fs.list_names(archive.spark, base):
-        if tname not in Archive.TABLES:
-            continue
-        table = archive.table(tname)
-        snap = SegmentTable(archive.spark, f"{base}/{tname}", table.schema, table.partition_cols)
-        files = [archive.spark.read.parquet(p) for p in snap.paths()]
-        for f in files:
-            have = {x.name: x.dataType for x in f.schema.fields}
-            for col in table.schema.fields:
-                if col.name in table.partition_cols:
-                    continue
-                if have.get(col.name) != col.dataType:
-                    raise ValueError(f"snapshot {name}: {tname}.{col.name} missing or of another type")
-        table.replace(snap.read())
-        out.append((tname, table.read().count()))
-    record_run(archive, "restore", sum(r for _, r in out), started)
-    return archive.spark.createDataFrame(out, "table_name string, rows bigint")
+    started, base = _now(), f"{archive.root}/snapshots/{name}"
+    tables = [t for t in fs.list_names(archive.spark, base) if t in TABLE_SCHEMAS]
+    for table in tables:
+        found = {f.name: f.dataType for f in archive.spark.read.parquet(f"{base}/{table}").schema}
+        for column in TABLE_SCHEMAS[table]:
+            if column.name not in PARTITIONS[table] and found.get(column.name) != column.dataType:
+                raise ValueError(f"snapshot {name}: {table}.{column.name} missing or of another type")
+    restored = []
+    for table in tables:
+        archive.replace(table, open_table(archive.spark, table, f"{base}/{table}"))
+        restored.append((table, archive.tables[table].count()))
+    _record_run(archive, "restore", sum(rows for _, rows in restored), started)
+    return archive.spark.createDataFrame(restored, "table_name string, rows bigint")
 
 
 def list_snapshots(archive: Archive) -> DataFrame:
     """Snapshots newest first, ranked from 1."""
-    from pyspark.sql import Window
-
-    m = archive.snapshot_manifest.read()
-    w = Window.orderBy(F.col("created_at").desc(), F.col("name").desc())
-    return m.select(F.row_number().over(w).cast("int").alias("rank"), "name", "created_at", "size_bytes")
-
-
-def history(archive: Archive) -> DataFrame:
-    return archive.history.read().orderBy("run_no")
-
+    newest = Window.orderBy(F.col("created_at").desc(), F.col("name").desc())
+    return _log(archive, "snapshot_list", SNAPSHOT_COLUMNS).select(
+        F.row_number().over(newest).cast("int").alias("rank"), "name", "created_at", "size_bytes")

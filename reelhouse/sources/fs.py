@@ -6,8 +6,6 @@ stores), which Python's own file functions do not.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -17,40 +15,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a new file holding ``text``; False when the file already exists (create-only commit).
-
-    The text is written under a name of its own first, so readers never see half a file.
-    """
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        return False
-    _, new = _fs(spark, f"{path}.{uuid.uuid4().hex}.new")
-    out = fs.create(new, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.rename(new, p):
-        return True
-    fs.delete(new, False)
-    return False
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

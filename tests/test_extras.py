@@ -13,7 +13,7 @@ from reelhouse.operators import reads
 from reelhouse.operators import replay as RP
 from reelhouse.plans.derived import DerivedRead
 from reelhouse.sources.archive import Archive
-from reelhouse.tables import ENTITY_RECORDS_SCHEMA, TOPIC_RECORDS_SCHEMA, read_table
+from reelhouse.tables import ENTITY_RECORDS_SCHEMA, KNOWN_ENTITIES_SCHEMA, TOPIC_RECORDS_SCHEMA, read_table
 
 T0 = dt.datetime(2026, 2, 1)
 
@@ -77,8 +77,9 @@ def _archive(spark):
         raw.append(("crm", 0, i, t, t, f"C{i % 3}", v, None, "p"))
         ent.append(("customer", f"C{i % 3}", i % 2, "crm", 0, i, t, t, f"C{i % 3}", v, None, "p"))
     archive = Archive(spark, session.new_folder(spark, "extras"))
-    archive.import_tables(spark.createDataFrame(raw, TOPIC_RECORDS_SCHEMA),
-                          spark.createDataFrame(ent, ENTITY_RECORDS_SCHEMA))
+    archive.import_tables(topic_records=spark.createDataFrame(raw, TOPIC_RECORDS_SCHEMA),
+                          entity_records=spark.createDataFrame(ent, ENTITY_RECORDS_SCHEMA),
+                          known_entities=spark.createDataFrame([], KNOWN_ENTITIES_SCHEMA))
     return archive
 
 

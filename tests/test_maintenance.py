@@ -25,9 +25,9 @@ def _archive(spark):
         for etype in ("device", "user"):
             reg.append((etype, f"e{e}", T0, T0 + dt.timedelta(days=5 * e), 1, ["keep"], "m"))
     archive = Archive(spark, session.new_folder(spark, "maint"))
-    return archive.import_tables(spark.createDataFrame(raw, TOPIC_RECORDS_SCHEMA),
-                                 spark.createDataFrame(ent, ENTITY_RECORDS_SCHEMA),
-                                 spark.createDataFrame(reg, KNOWN_ENTITIES_SCHEMA)), raw, ent, reg
+    return archive.import_tables(topic_records=spark.createDataFrame(raw, TOPIC_RECORDS_SCHEMA),
+                                 entity_records=spark.createDataFrame(ent, ENTITY_RECORDS_SCHEMA),
+                                 known_entities=spark.createDataFrame(reg, KNOWN_ENTITIES_SCHEMA)), raw, ent, reg
 
 
 def test_retention_general_keeps_exactly_the_recent_rows(spark):
@@ -77,8 +77,34 @@ def test_compaction_sorts_each_file(spark):
     archive, raw, ent, _ = _archive(spark)
     jobs.compact_entity_table(archive)
     jobs.compact_raw_table(archive)
-    for table, keys, n in ((archive.entity, ["entity_id", "kafka_timestamp", "recorded_at"], len(ent)),
-                           (archive.raw, ["kafka_timestamp", "kafka_partition", "kafka_offset"], len(raw))):
-        files = [f for path in table.paths() for f in spark.read.parquet(path).inputFiles()]
+    for table, keys, n in (("entity_records", ["entity_id", "kafka_timestamp", "recorded_at"], len(ent)),
+                           ("topic_records", ["kafka_timestamp", "kafka_partition", "kafka_offset"], len(raw))):
+        files = archive.tables[table].inputFiles()
         held = [[tuple(r) for r in spark.read.parquet(f).select(*keys).coalesce(1).collect()] for f in files]
         assert all(rows == sorted(rows) for rows in held) and sum(map(len, held)) == n
+
+
+def test_saved_archive_holds_nothing_of_an_erased_entity(spark):
+    archive, raw, ent, reg = _archive(spark)
+    jobs.erase_entity(archive, "user", "e1", include_raw=True)
+    # Only partitions that held the entity are written anew.
+    touched = {r[2] for r in ent if r[:2] == ("user", "e1")}
+    changed = [f for f in archive.tables["entity_records"].inputFiles() if "/changes/" in f and "/rows/" in f]
+    assert changed and all(any(f"entity_type=user/bucket={b}/" in f for b in touched) for f in changed)
+    saved = archive.save(session.new_folder(spark, "saved"))
+    gone = {r[5] for r in ent if r[:2] == ("user", "e1")}
+    assert {r.kafka_offset for r in saved.read("topic_records").collect()} == {r[2] for r in raw} - gone
+    assert saved.read("entity_records").count() == len(ent) - len(gone)
+    for name in ("entity_records", "known_entities"):
+        files = spark.read.parquet(f"{saved.root}/{name}")
+        assert files.count() > 0 and files.where("entity_type = 'user' AND entity_id = 'e1'").count() == 0
+
+
+def test_jobs_that_delete_nothing_or_everything(spark):
+    archive, raw, _, _ = _archive(spark)
+    assert jobs.truncate_topic(archive, "unknown").first().deleted == 0
+    assert archive.read("topic_records").count() == len(raw)
+    for topic in ("keep", "short", "long"):
+        jobs.truncate_topic(archive, topic)
+    assert archive.read("topic_records").count() == 0
+    assert jobs.compact_raw_table(archive).count() == 0
