@@ -12,12 +12,12 @@ so a whole text of any length is scored by look-ups and one sum.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,12 +31,11 @@ BUCKETS = 1 << 16
 SIZES = (2, 3, 4)
 DIMENSIONS = 16
 
-# Texts of each language that the model is fitted on, and the longest that is taken, in bytes.
+# Texts of each language that the model is fitted on.
 PER_LANGUAGE = 700
-LONGEST = 50_000
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _SMALL = np.arange(256, dtype=np.uint8)
 _SMALL[65:91] += 32
 
@@ -133,7 +132,7 @@ def learn_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Langua
     """Fit a model to the ``text`` and ``lang`` of about ``per_language`` documents of each language."""
     labelled = docs.where("lang is not null and text is not null")
     rows = (balanced(labelled, "lang", per_language)
-            .where((F.octet_length("text") <= LONGEST) & F.col("text").rlike(r"\p{L}")).select("text", "lang").collect())
+            .where(F.col("text").rlike(r"\p{L}")).select("text", "lang").collect())
     return fit([(row[0], row[1]) for row in rows]) if rows else None
 
 

@@ -114,13 +114,20 @@ def test_language_of_unseen_texts(spark):
     text = lambda lang: " ".join("".join(r.choices(parts[lang], k=2)) for _ in range(30))
     rows = [(k, text(lang), lang) for k, lang in enumerate(["aa", "bb"] * 60)]
     model = langid.learn_languages(spark.createDataFrame(rows, DOCS))
-    odd = [(500, None, None), (501, "12 !", None), (502, "", None)]
+    odd = [(500, None, None), (501, "12 ! ½ ²", None), (502, "", None)]
     found = langid.identify(spark.createDataFrame([(k + 200, text(lang), lang) for k, _, lang in rows] + odd, DOCS), model).collect()
     assert all(r["lang_pred"] == r["lang"] and r["lang_score"] > 0.5 for r in found if r["doc_id"] < 500)
     assert all((r["lang_pred"], r["lang_score"], r["lang_rejected"]) == ("und", 0.0, True) for r in found if r["doc_id"] >= 500)
     assert langid.keep_identified(spark.createDataFrame(odd, DOCS), None).count() == 0
 
 
+def test_language_of_long_texts_only(spark):
+    rows = [(k, ("the other thing " if k % 2 else "schöne Zeitung ") * 5000, "ab"[k % 2]) for k in range(20)]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = langid.identify(docs, langid.learn_languages(docs)).collect()
+    assert len(found) == 20 and all(r["lang_pred"] == r["lang"] for r in found)
+
+
 def test_quality_rules_separate_unseen_texts(spark):
     r = random.Random(3)
     text = lambda good: " ".join("".join(r.choices("abcdefgh", k=5)) + ("" if good else "###") for _ in range(40))
