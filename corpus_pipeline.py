@@ -12,31 +12,36 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.llm import decontamination, langid, lines, packing, simhash
-from reelhouse.llm.batches import keep_small
+from reelhouse.llm.batches import sparing
 from reelhouse.session import new_folder
 from reelhouse.tables import read_table
 
 
+@sparing
 def language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents in a language that the labelled ones among them teach."""
     return langid.keep_identified(docs, langid.learn_languages(docs))
 
 
+@sparing
 def repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take lines out that many documents share; the last document with a line keeps it."""
     return lines.drop_repeated_lines(docs)
 
 
+@sparing
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     return simhash.keep_one_of_each(docs)
 
 
+@sparing
 def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take benchmark passages out of the texts, and documents that mostly consist of them."""
     return decontamination.remove_passages(docs, read_table(spark, root, "benchmark"))
 
 
+@sparing
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Tokenise the documents and pack their tokens into as few sequences as possible."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
@@ -54,7 +59,6 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the table ``documents`` below ``root``."""
-    keep_small(spark)
     docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
         folder = new_folder(spark, f"corpus-{name}")
