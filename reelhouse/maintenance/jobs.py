@@ -13,11 +13,14 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse.sources import fs
 from reelhouse.sources.archive import PARTITIONS, TABLE_SCHEMAS, Archive, open_table, write_table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+# Rows that a task of a compaction sorts at once, unless one partition has more.
+TASK_ROWS = 1 << 19
 
 HISTORY_COLUMNS = ("run_no int, kind string, status string, rows_affected bigint, started_at timestamp, "
                    "completed_at timestamp")
@@ -157,15 +160,25 @@ def erase_entity(archive: Archive, entity_type: str, entity_id: str, include_raw
 def compact(archive: Archive, name: str, order: list[str], target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite a table into files of about ``target_bytes``, each sorted by ``order`` within its partition.
 
-    Each task writes one range of partition and order, so a hot partition
-    gets many files and small ones share a task.
+    A partition below the target becomes one file.  As few as fill ``TASK_ROWS``
+    share a task, so that sorting takes little memory.  Larger partitions are
+    cut into ranges of ``order``, one task each.
     """
     started = _now()
     table, keys, folder = archive.tables[name], PARTITIONS[name], archive.new_folder(name)
     held = {unquote(file.rsplit("/", 1)[0]) for file in table.inputFiles()}
-    files = max(1, math.ceil(sum(fs.size_bytes(archive.spark, f) for f in held) / target_bytes))
-    (table.repartitionByRange(files, *keys, *order).sortWithinPartitions(*keys, *order)
-     .write.partitionBy(*keys).parquet(folder))
+    size, rows = sum(fs.size_bytes(archive.spark, f) for f in held), table.count()
+    files = F.ceil(F.count("*") * F.lit(size / max(rows, 1) / target_bytes))
+    beyond = table.groupBy(*keys).agg(files.alias("files")).where("files > 1").collect()
+    large = F.broadcast(archive.spark.createDataFrame(
+        beyond, T.StructType([*table.select(*keys).schema, T.StructField("files", T.LongType())])))
+    tasks = max(1, math.ceil(rows / TASK_ROWS), math.ceil(size / target_bytes))
+    parts = [table.join(large, keys, "left_anti").repartition(tasks, *keys)]
+    if beyond:
+        ranges = sum(row["files"] for row in beyond)
+        parts.append(table.join(large, keys, "left_semi").repartitionByRange(ranges, *keys, *order))
+    for part in parts:
+        part.sortWithinPartitions(*keys, *order).write.mode("append").partitionBy(*keys).parquet(folder)
     archive.tables[name] = open_table(archive.spark, name, folder)
     _record_run(archive, "compaction", archive.tables[name].count(), started)
     return archive.read(name)

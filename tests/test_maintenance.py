@@ -2,11 +2,15 @@
 
 import datetime as dt
 import json
+import re
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from reelhouse import session
 from reelhouse.maintenance import jobs
 from reelhouse.sources.archive import Archive
-from reelhouse.tables import ENTITY_RECORDS_SCHEMA, KNOWN_ENTITIES_SCHEMA, TOPIC_RECORDS_SCHEMA
+from reelhouse.tables import ENTITY_RECORDS_SCHEMA, HEADERS_TYPE, KNOWN_ENTITIES_SCHEMA, TOPIC_RECORDS_SCHEMA
 
 AS_OF = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
 T0 = dt.datetime(2026, 2, 1)
@@ -84,6 +88,25 @@ def test_compaction_sorts_each_file(spark):
         assert all(rows == sorted(rows) for rows in held) and sum(map(len, held)) == n
 
 
+def test_compaction_cuts_only_partitions_beyond_the_target(spark):
+    # Made-up rows with payloads that don't compress: one partition of 3000, and 20 of 40.
+    rows = spark.range(3800).select(
+        F.lit("device").alias("entity_type"), F.concat(F.lit("e"), F.col("id") % 50).alias("entity_id"),
+        F.when(F.col("id") < 3000, 0).otherwise(1 + F.col("id") % 20).cast("int").alias("bucket"), F.lit("t").alias("topic"),
+        F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"), F.timestamp_seconds("id").alias("kafka_timestamp"),
+        F.timestamp_seconds("id").alias("recorded_at"), F.lit(None).cast("string").alias("kafka_key"),
+        F.unhex(F.concat(*[F.sha2(F.concat(F.lit(f"{k}-"), "id"), 512) for k in range(4)])).alias("kafka_value"),
+        F.lit(None).cast(HEADERS_TYPE).alias("headers"), F.lit("m").alias("message_type"))
+    archive = Archive(spark, session.new_folder(spark, "maint")).import_tables(entity_records=rows)
+    assert jobs.compact_entity_table(archive, target_bytes=200_000).exceptAll(rows).count() == 0
+    files = archive.tables["entity_records"].inputFiles()
+    held = Counter(re.search(r"bucket=(\d+)", f)[1] for f in files)
+    assert held.pop("0") > 3 and held == dict.fromkeys(map(str, range(1, 21)), 1)
+    order = ["entity_id", "kafka_timestamp", "recorded_at"]
+    found = [[tuple(r) for r in spark.read.parquet(f).select(*order).coalesce(1).collect()] for f in files]
+    assert all(part == sorted(part) for part in found) and sum(map(len, found)) == 3800
+
+
 def test_saved_archive_holds_nothing_of_an_erased_entity(spark):
     archive, raw, ent, reg = _archive(spark)
     jobs.erase_entity(archive, "user", "e1", include_raw=True)
