@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.batches import keep_small
+from reelhouse.llm.batches import keep_small, sparing
 from reelhouse.llm.textscan import BLANKS, EXACT, byte_table, covered, run_hashes, texts, words
 from reelhouse.tables import read_table
 
@@ -309,6 +309,7 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     return mark_repeats(docs, window_words).mapInArrow(cut, schema).withColumnsRenamed({"_own_repeats": "repeats"})
 
 
+@sparing
 def unrepeated_text(spark: SparkSession, root: str) -> DataFrame:
     """For each document, how many words repeat earlier passages of twenty words, and a digest of the rest."""
 
