@@ -98,6 +98,22 @@ def test_main_text_leaves_out_the_template(spark):
     assert (found[90], found[91]) == ("", "") and "Read our terms" in found[92]
 
 
+def test_main_text_of_plain_pages_fills_a_slot(spark):
+    # Adverts and comments vary, notices are on some pages only, and no element is named after what it holds.
+    r, rows, stories = random.Random(5), [], []
+    words = lambda n: " ".join(r.choice(["red", "green", "blue", "seven", "stone", "river"]) + str(r.randrange(99)) for _ in range(n))
+    for k in range(60):
+        story = [words(30) for _ in range(r.randrange(1, 5))]
+        stories.append("\n".join([f"Title {k}", *story]))
+        notice = "<div><div><b>We moved</b></div></div>" if k % 2 else ""
+        comments = "".join(f"<div><h4>{words(1)}</h4><p>{words(60)}</p><h5>Reply</h5></div>" for _ in range(r.randrange(4)))
+        rows.append((k, "https://plain.example/", f"<body><div>Plain site</div><div>{words(5)}</div><div><h1>Title {k}</h1>"
+                     f"{''.join(f'<p>{p}</p>' for p in story)}{notice}</div>{comments}<div>All rights reserved</div></body>"))
+    found = {row["page_id"]: row["text"] for row in pages.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[k] for k in range(60)] == stories
+
+
 def test_copies_and_empty_pages_make_no_template(spark):
     page = "<body><!-- {0} --><p>Read our terms</p><p>Story {1}</p></body>"
     rows = [(k, "https://copies.example/", page.format(k, "")) for k in range(30)]
