@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.sources import fs
-from reelhouse.sources.archive import PARTITIONS, TABLE_SCHEMAS, Archive, open_table, write_table
+from reelhouse.sources.archive import PARTITIONS, TABLE_SCHEMAS, Archive, copy_table, open_table, write_table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 # Rows that a task of a compaction sorts at once, unless one partition has more.
@@ -197,7 +197,7 @@ def compact_raw_table(archive: Archive, target_bytes: int = TARGET_FILE_BYTES) -
 def create_snapshot(archive: Archive, name: str, tables=None) -> DataFrame:
     """Copy archive tables under ``snapshots/<name>`` and list the snapshot with its size."""
     created, base = _now(), f"{archive.root}/snapshots/{name}"
-    copied = [(name, table, write_table(archive.tables[table], table, f"{base}/{table}").count())
+    copied = [(name, table, copy_table(archive.tables[table], table, f"{base}/{table}").count())
               for table in tables or archive.tables]
     archive.spark.createDataFrame([(name, created, fs.size_bytes(archive.spark, base))], SNAPSHOT_COLUMNS).coalesce(
         1).write.mode("append").parquet(f"{archive.root}/snapshot_list")
@@ -219,7 +219,7 @@ def restore_snapshot(archive: Archive, name: str) -> DataFrame:
                 raise ValueError(f"snapshot {name}: {table}.{column.name} missing or of another type")
     restored = []
     for table in tables:
-        archive.replace(table, open_table(archive.spark, table, f"{base}/{table}"))
+        archive.tables[table] = copy_table(open_table(archive.spark, table, f"{base}/{table}"), table, archive.new_folder(table))
         restored.append((table, archive.tables[table].count()))
     _record_run(archive, "restore", sum(rows for _, rows in restored), started)
     return archive.spark.createDataFrame(restored, "table_name string, rows bigint")

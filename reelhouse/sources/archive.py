@@ -48,6 +48,16 @@ def write_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
     return open_table(rows.sparkSession, name, folder)
 
 
+def copy_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
+    """Write rows that were read from files of an archive table to a new folder, and read them back.
+
+    Each of those files holds rows of one partition, so the copy has about as
+    many files and needs no shuffle.
+    """
+    rows.select(*TABLE_SCHEMAS[name].names).write.partitionBy(*PARTITIONS[name]).parquet(folder)
+    return open_table(rows.sparkSession, name, folder)
+
+
 def open_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(folder).select(*TABLE_SCHEMAS[name].names)
 

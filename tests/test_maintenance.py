@@ -131,3 +131,13 @@ def test_jobs_that_delete_nothing_or_everything(spark):
         jobs.truncate_topic(archive, topic)
     assert archive.read("topic_records").count() == 0
     assert jobs.compact_raw_table(archive).count() == 0
+
+
+def test_snapshots_are_copied_without_a_shuffle(spark):
+    archive, raw, ent, reg = _archive(spark)
+    shuffles = spark.sparkContext._jsc.sc().newShuffleId
+    before = shuffles()
+    copied = {r.table_name: r.rows for r in jobs.create_snapshot(archive, "s").collect()}
+    # One for each count of a table's rows.
+    assert shuffles() - before - 1 == len(copied)
+    assert copied == {"topic_records": len(raw), "entity_records": len(ent), "known_entities": len(reg)}
