@@ -160,8 +160,8 @@ def erase_entity(archive: Archive, entity_type: str, entity_id: str, include_raw
 def compact(archive: Archive, name: str, order: list[str], target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite a table into files of about ``target_bytes``, each sorted by ``order`` within its partition.
 
-    A partition below the target becomes one file.  As few as fill ``TASK_ROWS``
-    share a task, so that sorting takes little memory.  Larger partitions are
+    A partition below the target becomes one file.  Neighbours share
+    a task until they fill ``TASK_ROWS``, so that no two large ones are sorted at once.  Larger partitions are
     cut into ranges of ``order``, one task each.
     """
     started = _now()
@@ -173,7 +173,7 @@ def compact(archive: Archive, name: str, order: list[str], target_bytes: int = T
     large = F.broadcast(archive.spark.createDataFrame(
         beyond, T.StructType([*table.select(*keys).schema, T.StructField("files", T.LongType())])))
     tasks = max(1, math.ceil(rows / TASK_ROWS), math.ceil(size / target_bytes))
-    parts = [table.join(large, keys, "left_anti").repartition(tasks, *keys)]
+    parts = [table.join(large, keys, "left_anti").repartitionByRange(tasks, *keys)]
     if beyond:
         ranges = sum(row["files"] for row in beyond)
         parts.append(table.join(large, keys, "left_semi").repartitionByRange(ranges, *keys, *order))

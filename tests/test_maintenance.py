@@ -88,6 +88,16 @@ def test_compaction_sorts_each_file(spark):
         assert all(rows == sorted(rows) for rows in held) and sum(map(len, held)) == n
 
 
+def test_compaction_sorts_no_two_large_partitions_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "TASK_ROWS", 50)
+    rows = spark.createDataFrame([("device", f"e{i}", i % 40, "keep", 0, i, T0, T0, None, None, None, "m") for i in range(2000)],
+                                 ENTITY_RECORDS_SCHEMA)
+    archive = Archive(spark, session.new_folder(spark, "maint")).import_tables(entity_records=rows)
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    tasks = [r["count"] for r in jobs.compact_entity_table(archive).groupBy(task).count().collect()]
+    assert sum(tasks) == 2000 and max(tasks) <= 100
+
+
 def test_compaction_cuts_only_partitions_beyond_the_target(spark):
     # Made-up rows with payloads that don't compress: one partition of 3000, and 20 of 40.
     rows = spark.range(3800).select(
