@@ -73,24 +73,29 @@ def _rows(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBa
     return pa.RecordBatch.from_arrays([pa.array(x) for x in parts], ["node", "other", "distance"])
 
 
-def _along(nodes: DataFrame, seed: int, most: int) -> DataFrame:
-    """Links between near nodes within blocks of nodes that follow each other along a random direction."""
+def _along(nodes: DataFrame, directions: int, most: int) -> DataFrame:
+    """Links between near nodes within blocks of nodes that follow each other along random directions."""
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                x = _matrix(batch.column("vector"))
-                place = x @ np.random.default_rng(seed).normal(size=x.shape[1]).astype(np.float32)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place)], ["node", "vector", "place"])
+            x = _matrix(batch.column("vector")) if batch.num_rows else None
+            for direction in range(directions if batch.num_rows else 0):
+                place = x @ np.random.default_rng(direction).normal(size=x.shape[1]).astype(np.float32)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(np.full(len(place), direction, np.int32)), pa.array(place)],
+                    ["node", "vector", "direction", "place"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK):
-                part = batch.slice(at, BLOCK)
-                ids = part.column("node").to_numpy()
-                yield _rows([_nearest(_matrix(part.column("vector")), ids, np.full(len(ids), np.inf, np.float32), most)])
+            cuts = np.searchsorted(batch.column("direction").to_numpy(), range(directions + 1)).tolist()
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                for at in range(start, end, BLOCK):
+                    part = batch.slice(at, min(BLOCK, end - at))
+                    ids = part.column("node").to_numpy()
+                    yield _rows([_nearest(_matrix(part.column("vector")), ids, np.full(len(ids), np.inf, np.float32), most)])
 
-    placed = nodes.select("node", "vector").mapInArrow(project, "node long, vector array<float>, place float")
-    return placed.repartitionByRange("place").sortWithinPartitions("place").mapInArrow(compare, _LINK)
+    placed = nodes.select("node", "vector").mapInArrow(project, "node long, vector array<float>, direction int, place float")
+    order = ["direction", "place"]
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, _LINK)
 
 
 def _meet(most: int):
@@ -110,30 +115,36 @@ def _meet(most: int):
 
 
 def _keep_nearest(links: DataFrame, most: int) -> DataFrame:
-    """The ``most`` nearest others of each node; a link is ``fresh`` if it was not there before."""
-    order = Window.partitionBy("node").orderBy("distance", "other")
-    once = links.groupBy("node", "other").agg(F.min("distance").alias("distance"), F.min("fresh").alias("fresh"))
-    return once.withColumn("k", F.row_number().over(order)).where(F.col("k") <= most).drop("k")
+    """The ``most`` nearest others of each node; a link is ``fresh`` if it was not there before.
+
+    ``limit`` is the distance of a node's last link.  All of this takes one shuffle, by node.
+    """
+    node = Window.partitionBy("node")
+    once = links.repartition("node").groupBy("node", "other").agg(F.min("distance").alias("distance"), F.min("fresh").alias("fresh"))
+    nearest = once.withColumn("k", F.row_number().over(node.orderBy("distance", "other"))).where(F.col("k") <= most).drop("k")
+    return nearest.withColumn("limit", F.max("distance").over(node))
+
+
+def _both_ways(links: DataFrame, *more: str) -> DataFrame:
+    """Each link from both of its ends, as ``node`` and ``other``; ``more`` columns are those of its first end."""
+    ends = F.array(F.struct("node", "other", *more),
+                   F.struct(F.col("other").alias("node"), F.col("node").alias("other"), *(F.lit(None).alias(c) for c in more)))
+    return links.select(F.inline(ends)).repartition("node")
 
 
 def neighbour_graph(nodes: DataFrame, neighbours: int = NEIGHBOURS, directions: int = DIRECTIONS, settled: float = SETTLED) -> DataFrame:
     """The ``neighbours`` nearest nodes found for each node: ``node``, ``other``, ``distance`` (squared)."""
-    links = _along(nodes, 0, neighbours)
-    for seed in range(1, directions):
-        links = links.unionByName(_along(nodes, seed, neighbours))
-    links = _keep_nearest(links.withColumn("fresh", F.lit(True)), neighbours).checkpoint()
+    links = _keep_nearest(_along(nodes, directions, neighbours).withColumn("fresh", F.lit(True)), neighbours).checkpoint()
     while True:
-        limits = links.groupBy("node").agg(F.max("distance").alias("limit"))
-        known = nodes.select("node", "vector").join(limits, "node")
-        both = links.select(F.col("other").alias("common"), "node").unionByName(
-            links.select(F.col("node").alias("common"), F.col("other").alias("node"))).distinct()
-        met = (both.join(known, "node").repartition("common").sortWithinPartitions("common")
+        both = _both_ways(links, "limit").groupBy("node", F.col("other").alias("common")).agg(F.max("limit").alias("limit"))
+        met = (both.withColumn("limit", F.max("limit").over(Window.partitionBy("node"))).join(nodes.select("node", "vector"), "node")
+               .repartition("common").sortWithinPartitions("common")
                .select("common", "node", "limit", "vector").mapInArrow(_meet(neighbours), _LINK))
-        links = _keep_nearest(links.withColumn("fresh", F.lit(False)).unionByName(met.withColumn("fresh", F.lit(True))),
-                              neighbours).checkpoint()
+        links = _keep_nearest(links.select("node", "other", "distance", F.lit(False).alias("fresh")).unionByName(
+            met.withColumn("fresh", F.lit(True))), neighbours).checkpoint()
         total, renewed = links.agg(F.count("*"), F.count_if("fresh")).first()
         if renewed <= settled * total:
-            return links.drop("fresh")
+            return links.drop("fresh", "limit")
 
 
 def _distance(a: str, b: str) -> Column:
@@ -146,19 +157,23 @@ def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = B
 
     ``queries`` has ``query`` (an id), ``start`` (its node) and ``target`` (its vector).
     """
-    links = graph.select("node", "other").unionByName(graph.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
-    links = links.repartition("node").persist()
-    found = queries.select("query", F.col("start").alias("other"), F.lit(0.0).alias("distance"), F.lit(False).alias("visited"))
+    links = _both_ways(graph).distinct().persist()
+    vectors = nodes.select(F.col("node").alias("other"), "vector")
     order = Window.partitionBy("query").orderBy("distance", "other")
-    while not found.where("not visited").isEmpty():
-        turn = Window.partitionBy("query", "visited").orderBy("distance", "other")
-        found = found.withColumn("next", ~F.col("visited") & (F.row_number().over(turn) <= step))
-        fresh = (found.where("next").select("query", F.col("other").alias("node")).join(links, "node")
-                 .select("query", "other").distinct().join(found.select("query", "other"), ["query", "other"], "left_anti"))
-        scored = (fresh.join(nodes.select(F.col("node").alias("other"), "vector"), "other").join(queries, "query")
+    turn = Window.partitionBy("query", "visited").orderBy("distance", "other")
+    found = queries.select("query", F.col("start").alias("other"), F.lit(0.0).alias("distance"), F.lit(False).alias("visited"),
+                           F.lit(True).alias("next"))
+    while not found.where("next").isEmpty():
+        reached = (found.where("next").select("query", F.col("other").alias("node")).join(links, "node")
+                   .select("query", "other").repartition("other").distinct())
+        scored = (reached.join(vectors, "other").join(queries, "query")
                   .select("query", "other", _distance("vector", "target").alias("distance"), F.lit(False).alias("visited")))
         found = (found.select("query", "other", "distance", (F.col("visited") | F.col("next")).alias("visited"))
-                 .unionByName(scored).withColumn("k", F.row_number().over(order)).where(F.col("k") <= beam).drop("k").checkpoint())
+                 .unionByName(scored).repartition("query")
+                 .groupBy("query", "other").agg(F.min("distance").alias("distance"), F.max("visited").alias("visited"))
+                 .withColumn("k", F.row_number().over(order)).where(F.col("k") <= beam).drop("k")
+                 .withColumn("next", ~F.col("visited") & (F.row_number().over(turn) <= step)).checkpoint())
+    links.unpersist()
     return found.select("query", "other", "distance")
 
 
@@ -171,9 +186,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, results: int = RE
     fewer rows, and an empty table none.
     """
     shared_folder(vectors.sparkSession)
-    nodes = merged(usable(vectors), results + 1).checkpoint()
+    # Spark knows the size of tables that it holds, and spares small ones the shuffles of each round and step.
+    nodes = merged(usable(vectors), results + 1).checkpoint().persist()
     targets = usable(queries).select(F.col("vec_id").alias("query"), F.col("embedding").alias("target")).distinct()
-    starts = targets.join(nodes, F.col("target") == F.col("vector")).select("query", F.col("node").alias("start"), "target").checkpoint()
+    starts = targets.join(nodes, F.col("target") == F.col("vector")).select("query", F.col("node").alias("start"), "target").persist()
+    nodes.count(), starts.count()
     found = search(nodes, neighbour_graph(nodes), starts)
     order = Window.partitionBy("query").orderBy("distance", "vec_id")
     return (found.join(nodes.select(F.col("node").alias("other"), "ids"), "other")

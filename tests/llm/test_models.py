@@ -178,3 +178,11 @@ def test_neighbour_search_goes_on_until_nothing_nearer_is_left(spark):
     queries = spark.createDataFrame([(0, 0, [12.0])], "query long, start long, target array<float>")
     found = neighbours.search(nodes, graph, queries, beam=5, step=5).collect()
     assert {r["other"] for r in found} >= {11, 12, 13}
+
+
+def test_nearest_links_are_kept_in_one_shuffle(spark):
+    links = spark.createDataFrame([(1, 2, 0.5, True), (1, 2, 0.5, False), (1, 3, 0.2, True), (1, 4, 0.9, True), (2, 1, 0.5, True)],
+                                  "node long, other long, distance float, fresh boolean")
+    kept = neighbours._keep_nearest(links, 2)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {tuple(r)[:2] + (r["fresh"],) for r in kept.collect()} == {(1, 3, True), (1, 2, False), (2, 1, True)}
